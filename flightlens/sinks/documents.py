@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,21 +46,27 @@ def field_mapping(docs: DataFrame, exclude: tuple[str, ...] = ()) -> dict:
     return {"mappings": {"properties": props}}
 
 
-def bulk_actions(docs: DataFrame, index: str, id_col: str | None = None) -> DataFrame:
-    """(index_name, action, source[, id]) rows: the bulk form of each document.
+def bulk_actions(
+    docs: DataFrame,
+    index: str | Column,
+    id_col: str | None = None,
+    exclude: tuple[str, ...] = (),
+) -> DataFrame:
+    """(index_name, action, source) rows, led by ``id_col`` when given: the bulk form of each document.
 
-    ``source`` holds every document field (``id_col`` excluded), NULLs as
-    JSON null; text is UTF-8, not escaped to ASCII.
+    ``index`` is an index name or a column giving each document's index.
+    ``source`` holds every document field except ``id_col`` and ``exclude``,
+    NULLs as JSON null; text is UTF-8, not escaped to ASCII.
     """
-    fields = [c for c in docs.columns if c != id_col]
-    meta = {"_index": F.lit(index)}
+    skip = set(exclude) | ({id_col} if id_col else set())
+    fields = [c for c in docs.columns if c not in skip]
+    index_col = F.lit(index) if isinstance(index, str) else index
+    meta = [index_col.alias("_index")]
     if id_col is not None:
-        meta["_id"] = F.col(id_col).cast("string")
-    action = F.to_json(
-        F.struct(F.struct(*[v.alias(k) for k, v in meta.items()]).alias("index")), JSON_OPTIONS
-    )
+        meta.append(F.col(id_col).cast("string").alias("_id"))
+    action = F.to_json(F.struct(F.struct(*meta).alias("index")), JSON_OPTIONS)
     source = F.to_json(F.struct(*[F.col(c) for c in fields]), JSON_OPTIONS)
-    cols = [F.lit(index).alias("index_name"), action.alias("action"), source.alias("source")]
+    cols = [index_col.alias("index_name"), action.alias("action"), source.alias("source")]
     if id_col is not None:
         cols = [F.col(id_col)] + cols
     return docs.select(*cols)
@@ -72,24 +78,36 @@ def _write_mapping(docs: DataFrame, path: str, exclude: tuple[str, ...] = ()) ->
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("ignore").text(f"{path}/_mapping")
 
 
-def _write_pairs(actions: DataFrame, path: str, mode: str) -> None:
-    actions.select(F.concat_ws("\n", "action", "source").alias("value")).write.mode(mode).text(path)
+def _pairs(actions: DataFrame) -> Column:
+    return F.concat_ws("\n", "action", "source").alias("value")
 
 
 def export_bulk(docs: DataFrame, index: str, path: str) -> DataFrame:
-    """Append ``docs`` to ``<path>`` as bulk NDJSON without ids; returns the written rows' form."""
+    """Append ``docs`` to ``<path>`` as bulk NDJSON without ids; returns the bulk rows."""
     actions = bulk_actions(docs, index)
-    _write_pairs(actions, path, "append")
+    actions.select(_pairs(actions)).write.mode("append").text(path)
     _write_mapping(docs, path)
     return actions
 
 
+def export_bulk_by(docs: DataFrame, index_col: str, path: str) -> DataFrame:
+    """Append ``docs`` as bulk NDJSON, one index per value of ``index_col``.
+
+    ``index_col`` names each document's index and is not a document field;
+    each index lands in its own folder ``<path>/index_name=<value>/``.
+    """
+    actions = bulk_actions(docs, F.col(index_col), exclude=(index_col,))
+    actions.select("index_name", _pairs(actions)).write.mode("append").partitionBy("index_name").text(path)
+    _write_mapping(docs, path, exclude=(index_col,))
+    return actions
+
+
 def export_snapshot(docs: DataFrame, index: str, path: str, id_col: str) -> DataFrame:
     """Publish ``docs`` with fixed ids as the new current version of ``<path>``.
 
     Returns (id, index_name, action, source) rows of the published snapshot.
     """
     actions = bulk_actions(docs, index, id_col=id_col)
-    publish(actions, path, writer=lambda df, p: _write_pairs(df, p, "errorifexists"))
+    publish(actions, path, writer=lambda df, p: df.select(_pairs(df)).write.text(p))
     _write_mapping(docs, path, exclude=(id_col,))
     return actions
