@@ -45,12 +45,14 @@ def write_reports_by(report: DataFrame, key: str, path: str) -> None:
 _NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
 
 
-def read_report(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects) of a saved report, columns bound by position to ``schema``.
+def read_report(spark: SparkSession, path: str, schema: T.StructType | str) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) of a saved report, columns bound by position to ``schema`` (a struct or DDL text).
 
     Whole-number columns that do not parse send the row to ``rejects``
     (with the raw text and a ``reason``); text columns are kept as written.
     """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     text_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(schema.fields))])
     raw = spark.read.schema(text_schema).options(**CSV_OPTIONS).csv(path)
     typed = []
