@@ -9,6 +9,7 @@ execution may still turn into a broadcast at run time from real sizes.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,9 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(small)`` when it has at most ``max_rows`` rows, else ``small`` unchanged.
 
-    Counting stops after ``max_rows + 1`` rows, so the check is cheap even
-    when the table turns out to be large.
+    The lookup is kept (memory, spilling to disk) while it is counted, so
+    the join that follows reads the kept rows rather than rebuilding them.
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.count()
+    return F.broadcast(kept) if n <= max_rows else kept

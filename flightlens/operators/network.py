@@ -38,8 +38,15 @@ def airport_nodes(flights: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True)
+    """Write ``df`` to the checkpoint folder and cut its lineage.
+
+    The rows are kept while the checkpoint is written, so they are computed
+    once rather than once for counting and again for writing.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
 
 
 def pagerank(
@@ -107,38 +114,48 @@ def pagerank(
     return state.select(F.col("node").alias("airport"), F.col("rank").alias("pagerank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """(airport, component): the smallest code of each undirected connected part.
+def _propagate_min(state: DataFrame, links: DataFrame, value: str, bump: int, max_iter: int) -> DataFrame:
+    """Repeat ``value(v) = min(value(v), min over u->v of value(u) + bump)`` until nothing changes.
 
-    Min-label propagation: each airport takes the smallest label among itself
-    and its neighbours until no label changes; the number of rounds is the
-    graph's diameter plus one.
+    ``state`` is (node, value) with NULL for "not reached"; each round is one
+    join with the link list and one aggregate per node.
     """
-    undirected = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    labels = _cut(nodes.select("node", F.col("node").alias("label")))
+    state = _cut(state)
     for _ in range(max_iter):
         offered = (
-            undirected.join(labels.select(F.col("node").alias("src"), "label"), on="src")
+            links.join(state.where(F.col(value).isNotNull()).select(F.col("node").alias("src"), value), on="src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
+            .agg(F.min(F.col(value) + F.lit(bump) if bump else F.col(value)).alias("_offer"))
         )
-        new_labels = labels.join(offered, on="node", how="left").select(
+        new = state.join(offered, on="node", how="left").select(
             "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            F.col("label").alias("_old"),
+            F.least(F.col(value), F.col("_offer")).alias(value),
+            (F.col("_offer").isNotNull() & (F.col(value).isNull() | (F.col("_offer") < F.col(value)))).alias(
+                "_changed"
+            ),
         )
-        new_labels = _cut(new_labels)
-        changed = new_labels.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new_labels.drop("_old")
+        new = _cut(new)
+        changed = new.where("_changed").limit(1).count()
+        state = new.drop("_changed")
         if changed == 0:
             break
-    undirected.unpersist()
+    return state
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100_000) -> DataFrame:
+    """(airport, component): the smallest code of each undirected connected part.
+
+    Min-label propagation over routes taken in both directions: each airport
+    takes the smallest label among itself and its neighbours until no label
+    changes; the number of rounds is the graph's diameter plus one.
+    """
+    undirected = _cut(
+        edges.select("src", "dst")
+        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+    )
+    labels = _propagate_min(nodes.select("node", F.col("node").alias("label")), undirected, "label", 0, max_iter)
     return labels.select(F.col("node").alias("airport"), F.col("label").alias("component"))
 
 
@@ -155,28 +172,17 @@ def busiest_origin(flights: DataFrame) -> str | None:
     return row["origin"] if row is not None else None
 
 
-def hops_from(edges: DataFrame, source: str, max_iter: int = 100_000) -> DataFrame:
+def hops_from(edges: DataFrame, source: str, nodes: DataFrame | None = None, max_iter: int = 100_000) -> DataFrame:
     """(airport, hops): least number of directed routes from ``source``; unreachable airports absent.
 
-    Breadth-first search: each round joins the newest frontier with the
-    route list and keeps destinations not reached before.
+    Breadth-first search as min-propagation of hop counts: every round, an
+    airport takes one more than the smallest count among the airports that
+    fly to it.  The number of rounds is the largest hop count plus one.
     """
-    spark = edges.sparkSession
-    links = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    reached = spark.createDataFrame([(source, 0)], "airport string, hops int")
-    frontier = reached
-    for step in range(1, max_iter + 1):
-        nxt = (
-            links.join(frontier.select(F.col("airport").alias("src")), on="src")
-            .select(F.col("dst").alias("airport"))
-            .distinct()
-            .join(reached.select("airport"), on="airport", how="left_anti")
-            .select("airport", F.lit(step).alias("hops"))
-        )
-        nxt = _cut(nxt)
-        if nxt.limit(1).count() == 0:
-            break
-        reached = _cut(reached.unionByName(nxt))
-        frontier = nxt
-    links.unpersist()
-    return reached
+    links = _cut(edges.select("src", "dst").distinct())
+    if nodes is None:
+        nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
+        nodes = nodes.unionByName(edges.sparkSession.createDataFrame([(source,)], "node string")).distinct()
+    start = nodes.select("node", F.when(F.col("node") == F.lit(source), F.lit(0)).alias("hops"))
+    hops = _propagate_min(start, links, "hops", 1, max_iter)
+    return hops.where(F.col("hops").isNotNull()).select(F.col("node").alias("airport"), F.col("hops").cast("int"))

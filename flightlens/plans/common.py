@@ -8,9 +8,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.schema import FLIGHT_FIELDS, NUMERIC_FIELDS
+from pyspark import StorageLevel
+from pyspark.sql import Column
+
+from flightlens.schema import FLIGHT_FIELDS, NUMERIC_FIELDS, RAW_FLIGHT_SCHEMA
+from flightlens.sinks.reports import write_report_csv
 from flightlens.sources import lookups
-from flightlens.sources.flights import read_flight_records, type_flights
+from flightlens.sources.flights import type_flights
 
 # Setting that overrides where job outputs are written.
 OUTPUT_DIR_CONF = "spark.flightlens.output.dir"
@@ -21,7 +25,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def raw_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_flight_records(spark, table_path(tables_dir, "flight_records"))
+    """The raw lines, read with their known schema (no footer inference)."""
+    return spark.read.schema(RAW_FLIGHT_SCHEMA).parquet(table_path(tables_dir, "flight_records"))
 
 
 def flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,14 +96,26 @@ def table_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Keep a finished result (an aggregate, so small) once it is computed.
+
+    Used for results that are both written and returned: the write computes
+    and keeps them, and the caller reads the kept rows instead of scanning
+    the flight lines again.  Kept blocks lost with an executor are recomputed
+    from the lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def written_report(report: DataFrame, path: str, *order: str | Column) -> DataFrame:
+    """Write ``report`` in ``order`` as one headed CSV file and return the sorted report.
 
-    Used for finished reports that are both written and returned, so the
-    flight lines are not scanned twice; reports are aggregates, so the
-    checkpoint is small.
+    The aggregated rows go to one partition and are sorted there, which
+    spares the sampling pass of a global sort; the sorted rows are kept for
+    the caller.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    done = materialize(report.repartition(1).sortWithinPartitions(*order))
+    write_report_csv(done, path)
+    return done
 
 
 # --- Reference SQL (DuckDB) shared by the reports' own checks -------------------------

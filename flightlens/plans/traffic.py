@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.operators import traffic
-from flightlens.plans.common import flights, materialize, plane_rows, run_dir, with_flights
-from flightlens.sinks.reports import write_report_csv
+from flightlens.plans.common import flights, plane_rows, run_dir, with_flights, written_report
 from flightlens.sources.lookups import latest_planes
 
 
 def _report(spark: SparkSession, job: str, report: DataFrame, *order) -> DataFrame:
-    """Sort, compute once, write as one headed CSV and return the report."""
-    done = materialize(report.orderBy(*order))
-    write_report_csv(done, f"{run_dir(spark, job)}/report")
-    return done
+    """Write the report as one headed CSV in ``order`` under a new run folder and return it."""
+    return written_report(report, f"{run_dir(spark, job)}/report", *order)
 
 
 def _route_counts(spark: SparkSession, tables_dir: str, period: str, job: str) -> DataFrame:

@@ -38,8 +38,12 @@ def write_report_csv(report: DataFrame, path: str, single_file: bool = True) ->
 
 
 def write_reports_by(report: DataFrame, key: str, path: str) -> None:
-    """One headed CSV report per value of ``key`` (``<path>/<key>=<value>/``), each in sort order."""
-    report.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy(key).csv(path)
+    """One headed CSV report per value of ``key`` (``<path>/<key>=<value>/``).
+
+    ``report`` must be partitioned by ``key`` and sorted within partitions
+    (key first), so each value's rows come from one task, in order.
+    """
+    report.write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy(key).csv(path)
 
 
 _NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
