@@ -8,8 +8,9 @@ version with fixed ids, so a rerun replaces the index.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightlens.operators import documents
+from flightlens.operators import delays, documents
 from flightlens.plans.common import SEASON_SQL, airports, flights, materialize, shared_root, with_flights
 from flightlens.sinks.documents import export_bulk, export_bulk_by, export_snapshot
 
@@ -71,6 +72,31 @@ def season_destination_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs
 
 
+def delay_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average non-zero arrival and departure delay per flight number as documents.
+
+    Each kind goes to its own index (``arrival_delays``, ``departure_delays``)
+    with the dashboard's field names; the returned rows are
+    (kind, flight_num, average_delay) for both kinds.
+    """
+    f = flights(spark, tables_dir)
+    out = []
+    for kind, report in (
+        ("arrival", delays.arrival_delay_by_flight(f)),
+        ("departure", delays.departure_delay_by_flight(f)),
+    ):
+        docs = materialize(documents.delay_docs(report, kind))
+        export_bulk(docs, f"{kind}_delays", export_dir(spark, f"{kind}_delays"))
+        out.append(
+            docs.select(
+                F.lit(kind).alias("kind"),
+                F.col("`flight-num`").alias("flight_num"),
+                F.col(f"`average-{kind}-delay`").alias("average_delay"),
+            )
+        )
+    return out[0].unionByName(out[1])
+
+
 def export_bulk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route-month documents in bulk form (action and source), appended on every run."""
     docs = materialize(documents.route_month_docs(flights(spark, tables_dir), airports(spark, tables_dir)))
@@ -131,6 +157,13 @@ SEASON_TOTAL_DOCS_SQL = with_flights(
     GROUP BY k.id, k.season
     """
 )
+DELAY_DOCS_SQL = with_flights(
+    """
+    SELECT 'arrival' AS kind, flight_num, avg(arr_delay) AS average_delay FROM f WHERE arr_delay <> 0 GROUP BY flight_num
+    UNION ALL
+    SELECT 'departure', flight_num, avg(dep_delay) FROM f WHERE dep_delay <> 0 GROUP BY flight_num
+    """
+)
 SEASON_DESTINATION_DOCS_SQL = with_flights(
     f"""
     SELECT {SEASON_SQL} AS season, dest AS destination, count(*) AS count
@@ -139,6 +172,7 @@ SEASON_DESTINATION_DOCS_SQL = with_flights(
 )
 
 __all__ = [
+    "delay_docs",
     "disruption_month_docs",
     "disruption_total_docs",
     "export_bulk_documents",
