@@ -12,7 +12,8 @@ the held-out quality is a forecast of a year the model never saw.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
@@ -66,12 +67,27 @@ def cancellation_features(flights: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_pipeline() -> Pipeline:
+def fit_with_cached_features(feature_stages: list, estimator: Estimator, train: DataFrame) -> PipelineModel:
+    """Fit the feature stages, keep the assembled training vectors, then fit ``estimator``.
+
+    Iterative estimators pass over the training set once per iteration; with
+    the vectors kept they read them from memory (spilling to disk) instead
+    of re-reading and re-typing the flight lines each time.
+    """
+    features = Pipeline(stages=feature_stages).fit(train)
+    vectors = features.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = estimator.fit(vectors)
+    finally:
+        vectors.unpersist()
+    return PipelineModel(stages=[*features.stages, fitted])
+
+
+def cancellation_feature_stages() -> list:
     stages = _one_hot(CANCELLATION_CATEGORIES, CANCELLATION_SLOTS)
     inputs = [f"{c}_vec" for c in CANCELLATION_CATEGORIES + CANCELLATION_SLOTS] + ["log_distance"]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    stages.append(LogisticRegression(maxIter=100, regParam=1e-4, elasticNetParam=0.0))
-    return Pipeline(stages=stages)
+    return stages
 
 
 def train_cancellation_model(flights: DataFrame) -> tuple[PipelineModel, DataFrame]:
@@ -79,7 +95,8 @@ def train_cancellation_model(flights: DataFrame) -> tuple[PipelineModel, DataFra
     feats = cancellation_features(flights)
     train = feats.where(F.col("year") <= TRAIN_LAST_YEAR)
     test = feats.where(F.col("year") == TEST_YEAR)
-    return cancellation_pipeline().fit(train), test
+    classifier = LogisticRegression(maxIter=100, tol=1e-4, regParam=1e-4, elasticNetParam=0.0)
+    return fit_with_cached_features(cancellation_feature_stages(), classifier, train), test
 
 
 def score_cancellations(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -116,12 +133,11 @@ def delay_features(flights: DataFrame) -> DataFrame:
     )
 
 
-def delay_pipeline() -> Pipeline:
+def delay_feature_stages() -> list:
     stages = _one_hot(DELAY_CATEGORIES, DELAY_SLOTS)
     inputs = DELAY_NUMERIC + ["taxi_out_missing"] + [f"{c}_vec" for c in DELAY_CATEGORIES + DELAY_SLOTS]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    stages.append(LinearRegression(maxIter=100, regParam=1e-3, elasticNetParam=0.0, loss="huber"))
-    return Pipeline(stages=stages)
+    return stages
 
 
 def lower_median(df: DataFrame, column: str) -> float | None:
@@ -139,7 +155,8 @@ def delay_model_report(flights: DataFrame) -> tuple[PipelineModel, int, float, f
     feats = delay_features(flights)
     train = feats.where(F.col("year") <= TRAIN_LAST_YEAR)
     test = feats.where(F.col("year") == TEST_YEAR)
-    model = delay_pipeline().fit(train)
+    regression = LinearRegression(maxIter=100, tol=1e-4, regParam=1e-3, elasticNetParam=0.0, loss="huber")
+    model = fit_with_cached_features(delay_feature_stages(), regression, train)
     median = lower_median(train, "label")
     scored = model.transform(test)
     summary = scored.agg(

@@ -22,6 +22,7 @@ from flightlens.plans.common import (
     flights,
     materialize,
     plane_rows,
+    run_concurrently,
     run_dir,
     with_flights,
 )
@@ -34,24 +35,45 @@ SUMMARY_SCHEMA = "report string, rows bigint, path string"
 
 
 def type_once(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Write the typed flight lines under ``out`` (partitioned by year, month) and read them back."""
-    flights(spark, tables_dir).write.partitionBy("year", "month").parquet(f"{out}/typed_flights")
+    """Write the typed flight lines under ``out`` (partitioned by year, month) and read them back.
+
+    Reports on a season then read only that season's month folders.
+    """
+    typed = flights(spark, tables_dir).hint("rebalance", "year", "month")
+    typed.write.partitionBy("year", "month").parquet(f"{out}/typed_flights")
     return spark.read.schema(TYPED_FLIGHT_SCHEMA).parquet(f"{out}/typed_flights")
 
 
-def _write_all(spark: SparkSession, out: str, reports: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Compute each sorted report once, write it as a headed CSV and summarise the run."""
-    summary = []
-    for name, report in reports:
-        done = materialize(report)
-        path = f"{out}/reports/{name}"
-        write_report_csv(done, path)
-        summary.append((name, done.count(), path))
+Report = tuple[str, DataFrame, list]
+
+
+def _write_all(spark: SparkSession, out: str, reports: list[Report]) -> DataFrame:
+    """Compute each report once, write it sorted as a headed CSV and summarise the run.
+
+    Reports are independent, so their jobs are submitted concurrently.
+    """
+
+    def write(name: str, report: DataFrame, order: list):
+        def task():
+            done = materialize(report.repartition(1).sortWithinPartitions(*order))
+            path = f"{out}/reports/{name}"
+            write_report_csv(done, path)
+            n = done.count()
+            done.unpersist()
+            return name, n, path
+
+        return task
+
+    summary = run_concurrently(write(*r) for r in reports)
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
-def _by_season(report: Callable[[DataFrame], DataFrame], f: DataFrame, *order) -> list[tuple[str, DataFrame]]:
-    return [(s, report(seasonal.in_season(f, s)).orderBy(*order)) for s in SEASON_NAMES]
+def _by_season(prefix: str, report: Callable[[DataFrame], DataFrame], f: DataFrame, order: list) -> list[Report]:
+    return [(f"{prefix}_{s}", report(seasonal.in_season(f, s)), order) for s in SEASON_NAMES]
+
+
+def _count_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda df: df.groupBy(*keys).agg(F.count(F.lit(1)).alias("flight_count"))
 
 
 def driver_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,82 +84,70 @@ def driver_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = run_dir(spark, "driver_report_batch")
     f = type_once(spark, tables_dir, out)
-    lookups.airports(airport_rows(spark, tables_dir)).write.parquet(f"{out}/airports")
-    carriers(spark, tables_dir).write.parquet(f"{out}/carriers")
-    lookups.planes(plane_rows(spark, tables_dir)).write.parquet(f"{out}/planes")
+    run_concurrently(
+        [
+            lambda: lookups.airports(airport_rows(spark, tables_dir)).write.parquet(f"{out}/airports"),
+            lambda: carriers(spark, tables_dir).write.parquet(f"{out}/carriers"),
+            lambda: lookups.planes(plane_rows(spark, tables_dir)).write.parquet(f"{out}/planes"),
+        ]
+    )
     desc = F.col("flight_count").desc()
-    reports: list[tuple[str, DataFrame]] = []
+    reports: list[Report] = []
     for period in ("year", "month", "day_of_month", "day_of_week"):
         reports.append(
             (
                 f"route_counts_by_{period}",
-                traffic.route_counts(f, period)
-                .select(period, "origin", "dest", "flight_count")
-                .orderBy(F.col(period).asc_nulls_last(), "origin", "dest"),
+                traffic.route_counts(f, period).select(period, "origin", "dest", "flight_count"),
+                [F.col(period).asc_nulls_last(), "origin", "dest"],
             )
         )
     reports.append(
         (
             "route_carrier_delay",
-            delays.route_carrier_delay(f).orderBy(
-                F.col("total_carrier_delay").desc_nulls_last(), "origin", "dest"
-            ),
+            delays.route_carrier_delay(f),
+            [F.col("total_carrier_delay").desc_nulls_last(), "origin", "dest"],
         )
     )
     for period in ("year", "month", "day_of_month"):
         reports.append(
-            (f"flights_by_{period}", traffic.period_counts(f, period).orderBy(desc, F.col(period).asc_nulls_last()))
+            (f"flights_by_{period}", traffic.period_counts(f, period), [desc, F.col(period).asc_nulls_last()])
         )
     reports.append(
         (
             "route_distance_by_month",
-            traffic.route_distance(f, "month").orderBy(
-                F.col("total_distance").desc_nulls_last(), F.col("month").asc_nulls_last(), "origin", "dest"
-            ),
+            traffic.route_distance(f, "month"),
+            [F.col("total_distance").desc_nulls_last(), F.col("month").asc_nulls_last(), "origin", "dest"],
         )
     )
-    for name, rep in _by_season(
-        lambda x: x.groupBy("year").agg(F.count(F.lit(1)).alias("flight_count")), f, desc, "year"
-    ):
-        reports.append((f"season_year_counts_{name}", rep))
-    for name, rep in _by_season(
-        lambda x: x.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("flight_count")), f, desc, "origin", "dest"
-    ):
-        reports.append((f"season_routes_{name}", rep))
+    reports += _by_season("season_year_counts", _count_by("year"), f, [desc, "year"])
+    reports += _by_season("season_routes", _count_by("origin", "dest"), f, [desc, "origin", "dest"])
     return _write_all(spark, out, reports)
 
 
-def _shell_reports(spark: SparkSession, tables_dir: str, f: DataFrame) -> list[tuple[str, DataFrame]]:
+def _shell_reports(spark: SparkSession, tables_dir: str, f: DataFrame) -> list[Report]:
     airports = lookups.airports(airport_rows(spark, tables_dir))
     desc = F.col("flight_count").desc()
-    reports: list[tuple[str, DataFrame]] = [
-        ("disruption_totals", disruptions.disruption_totals(f).orderBy("diverted", "cancelled")),
+    reports: list[Report] = [
+        ("disruption_totals", disruptions.disruption_totals(f), ["diverted", "cancelled"]),
         (
             "disruptions_by_month",
-            disruptions.disruptions_by_month(f).orderBy(F.col("month").asc_nulls_last(), "diverted", "cancelled"),
+            disruptions.disruptions_by_month(f),
+            [F.col("month").asc_nulls_last(), "diverted", "cancelled"],
         ),
-        ("cancellations_by_flight", disruptions.cancellations_by_flight(f).orderBy("flight_num")),
-        ("diversions_by_route", disruptions.diversions_by_route(f).orderBy(desc, "origin", "dest")),
-        ("cancellations_by_route", disruptions.cancellations_by_route(f).orderBy(desc, "origin", "dest")),
-        ("season_totals", seasonal.season_totals(f).orderBy("season_id")),
+        ("cancellations_by_flight", disruptions.cancellations_by_flight(f), ["flight_num"]),
+        ("diversions_by_route", disruptions.diversions_by_route(f), [desc, "origin", "dest"]),
+        ("cancellations_by_route", disruptions.cancellations_by_route(f), [desc, "origin", "dest"]),
+        ("season_totals", seasonal.season_totals(f), ["season_id"]),
     ]
-    for name, rep in _by_season(
-        lambda x: x.groupBy("dest").agg(F.count(F.lit(1)).alias("flight_count")), f, desc, "dest"
-    ):
-        reports.append((f"season_destinations_{name}", rep))
-    for name, rep in _by_season(
-        lambda x: x.groupBy("origin").agg(F.count(F.lit(1)).alias("flight_count")), f, desc, "origin"
-    ):
-        reports.append((f"season_origins_{name}", rep))
+    reports += _by_season("season_destinations", _count_by("dest"), f, [desc, "dest"])
+    reports += _by_season("season_origins", _count_by("origin"), f, [desc, "origin"])
     reports += [
-        ("arrival_delay_by_flight", delays.arrival_delay_by_flight(f).orderBy("flight_num")),
-        ("departure_delay_by_flight", delays.departure_delay_by_flight(f).orderBy("flight_num")),
+        ("arrival_delay_by_flight", delays.arrival_delay_by_flight(f), ["flight_num"]),
+        ("departure_delay_by_flight", delays.departure_delay_by_flight(f), ["flight_num"]),
     ]
     served = geo.served_airports(f, airports)
     for name in SEASON_NAMES:
-        reports.append(
-            (f"served_airports_{name}", served.where(F.col("season") == name).drop("season").orderBy("iata"))
-        )
+        reports.append((f"served_airports_{name}", served.where(F.col("season") == name).drop("season"), ["iata"]))
     return reports
 
 
@@ -191,9 +201,10 @@ def publish_report_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     for name in SEASON_NAMES:
         per_dest = seasonal.in_season(f, name).groupBy("dest").agg(F.count(F.lit(1)).alias("flight_count"))
-        saved.append((f"season_destinations_{name}", per_dest.orderBy(desc, "dest")))
-    for name, report in saved:
-        write_report_csv(materialize(report), f"{out}/reports/{name}")
+        saved.append((f"season_destinations_{name}", per_dest.repartition(1).sortWithinPartitions(desc, "dest")))
+    run_concurrently(
+        (lambda name=name, report=report: write_report_csv(report, f"{out}/reports/{name}")) for name, report in saved
+    )
 
     def back(name: str, layout: str | None = None) -> DataFrame:
         rows, rejects = read_report(spark, f"{out}/reports/{name}", REPORT_LAYOUTS[layout or name])
@@ -230,11 +241,17 @@ def publish_report_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         indexes[f"season_destinations_{name}"] = back(f"season_destinations_{name}", "season_destinations").select(
             F.col("dest").alias("destination"), F.col("flight_count").alias("count")
         )
-    summary = []
-    for index, docs in indexes.items():
-        done = materialize(docs)
-        export_bulk(done, index, f"{out}/exports/{index}")
-        summary.append((index, done.count()))
+    def export(index: str, docs: DataFrame):
+        def task():
+            done = materialize(docs)
+            export_bulk(done, index, f"{out}/exports/{index}")
+            n = done.count()
+            done.unpersist()
+            return index, n
+
+        return task
+
+    summary = run_concurrently(export(index, docs) for index, docs in indexes.items())
     totals = back("disruption_totals").select(
         (F.col("cancelled") + 2 * F.col("diverted")).cast("int").alias("id"),
         "diverted",

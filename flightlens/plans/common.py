@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,6 +108,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def run_concurrently(tasks: Iterable[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent Spark actions from a few threads; results in task order.
+
+    Many small outputs (one report each) leave executors idle between jobs
+    when run one by one; submitting them together lets the scheduler
+    overlap them.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda task: task(), list(tasks)))
+
+
 def written_report(report: DataFrame, path: str, *order: str | Column) -> DataFrame:
     """Write ``report`` in ``order`` as one headed CSV file and return the sorted report.
 

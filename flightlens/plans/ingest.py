@@ -38,11 +38,14 @@ def ingest_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type every non-header line (fields bound by header name) and publish the typed table.
 
     The table is partitioned by year and month so that reports filtered on
-    months read only their folders.  Each task writes the months its lines
-    fall in; deliveries are monthly files, so a task touches few folders.
+    months read only their folders.  Late lines spread every delivery over
+    many months, so writing straight from the scan would leave each task a
+    small file in most months; a rebalance on (year, month) lets adaptive
+    execution cut each month into files of the advisory size and split a
+    month that is much larger than the others.
     """
     typed = type_flights(bind_by_header(raw_flights(spark, tables_dir)))
-    publish(typed, table_dir(spark, "flights"), partition_by=["year", "month"])
+    publish(typed.hint("rebalance", "year", "month"), table_dir(spark, "flights"), partition_by=["year", "month"])
     return _typed_table(spark, "flights")
 
 
@@ -61,7 +64,9 @@ def flight_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw = raw_flights(spark, tables_dir)
     unique = dedup_lines(type_flights(raw))
-    publish(unique, table_dir(spark, "flights_dedup"), partition_by=["year", "month"])
+    publish(
+        unique.hint("rebalance", "year", "month"), table_dir(spark, "flights_dedup"), partition_by=["year", "month"]
+    )
     result = _typed_table(spark, "flights_dedup")
     lines = raw.where(not_header_line("year")).count()
     kept = result.count()
