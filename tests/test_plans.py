@@ -75,5 +75,5 @@ def test_coordinate_formatting_runs_on_airports_only(spark, data_dir):
     assert details
     for block in details:
         inputs = next(line for line in block.split("\n") if line.startswith("Input"))
-        assert "lat" in inputs and "long" in inputs
-        assert "month" not in inputs and "origin" not in inputs
+        assert "iata" in inputs
+        assert not any(f in inputs for f in ("month", "origin", "dest", "flight_count"))
