@@ -30,6 +30,16 @@ def disrupted(flights: DataFrame) -> DataFrame:
     return flights.where(is_cancelled() | is_diverted())
 
 
+def disrupted_flights(flights: DataFrame) -> DataFrame:
+    """Lines whose cancelled or diverted number is 1 (same as ``disrupted``)."""
+    return disrupted(flights)
+
+
+def flagged_flights(flights: DataFrame, flag: str) -> DataFrame:
+    """Lines whose ``flag`` (``cancelled`` or ``diverted``) number is 1 (same as ``flagged``)."""
+    return flagged(flights, flag)
+
+
 def flagged(flights: DataFrame, flag: str) -> DataFrame:
     """Lines whose ``flag`` (``cancelled`` or ``diverted``) number is 1."""
     if flag not in ("cancelled", "diverted"):

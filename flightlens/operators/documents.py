@@ -79,6 +79,11 @@ def _route_flag_docs(report: DataFrame) -> DataFrame:
     return report.select("origin", F.col("dest").alias("destination"), F.col("flight_count").alias("count"))
 
 
+def route_disruption_docs(report: DataFrame) -> DataFrame:
+    """Documents (origin, destination, count) from a per-route diversion or cancellation report."""
+    return _route_flag_docs(report)
+
+
 def route_diversion_docs(flights: DataFrame) -> DataFrame:
     return _route_flag_docs(disruptions.diversions_by_route(flights))
 

@@ -28,6 +28,11 @@ def in_season(flights: DataFrame, season: str) -> DataFrame:
     return flights.where(F.col("month").isin(*months_of(season)))
 
 
+def season_total(flights: DataFrame, season: str) -> DataFrame:
+    """One row with the number of lines in ``season`` (0 when none)."""
+    return in_season(flights, season).agg(F.count(F.lit(1)).alias("flight_count"))
+
+
 def season_totals(flights: DataFrame) -> DataFrame:
     """Exactly four rows (winter = 1 .. autumn = 4) with each season's line count, 0 when none.
 

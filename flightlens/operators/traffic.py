@@ -32,6 +32,11 @@ def route_counts(flights: DataFrame, period: str) -> DataFrame:
     return flights.groupBy(p, "origin", "dest").agg(flight_count())
 
 
+def route_counts_by_weekday(flights: DataFrame) -> DataFrame:
+    """Flights per (day_of_week, origin, dest); weekdays are 1 = Monday .. 7 = Sunday."""
+    return route_counts(flights, "day_of_week")
+
+
 def period_counts(flights: DataFrame, period: str) -> DataFrame:
     """Flights per year, month or day of month (pooled across larger units)."""
     p = _check_period(period)

@@ -46,6 +46,11 @@ def field_mapping(docs: DataFrame, exclude: tuple[str, ...] = ()) -> dict:
     return {"mappings": {"properties": props}}
 
 
+def json_documents(docs: DataFrame) -> DataFrame:
+    """One JSON object text (``value``) per row, every field included, NULLs as JSON null."""
+    return docs.select(F.to_json(F.struct(*[F.col(c) for c in docs.columns]), JSON_OPTIONS).alias("value"))
+
+
 def bulk_actions(
     docs: DataFrame,
     index: str | Column,

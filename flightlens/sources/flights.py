@@ -110,6 +110,9 @@ def flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "name_columns",
+    "read_flights",
+    "read_flights_positional",
     "RAW_FLIGHT_SCHEMA",
     "TYPED_FLIGHT_SCHEMA",
     "bind_by_header",
@@ -120,3 +123,22 @@ __all__ = [
     "read_flights_csv_positional",
     "type_flights",
 ]
+
+
+def read_flights(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """Typed flights from headed on-time CSV files (fields bound by header name)."""
+    return type_flights(read_flights_csv(spark, paths))
+
+
+def read_flights_positional(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """Typed flights from on-time CSV files with fields bound by position 0-28."""
+    return type_flights(read_flights_csv_positional(spark, paths))
+
+
+def name_columns(df: DataFrame, names: dict[str | int, str]) -> DataFrame:
+    """Select columns by name or by position and give them new names, in the order given."""
+    cols = []
+    for src, alias in names.items():
+        name = df.columns[src] if isinstance(src, int) else src
+        cols.append(F.col(name).alias(alias))
+    return df.select(*cols)

@@ -105,3 +105,20 @@ def read_lookup_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("pos"),
     )
     return df.withColumn("src_order", order)
+
+
+def read_airports(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Airports from a headed CSV file: valid coordinates only, the last valid line per code."""
+    return airports(read_lookup_csv(spark, path), order="src_order")
+
+
+def read_carriers(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Carriers from a headed CSV file (``Code``/``Description`` or ``code``/``description``), last line per code."""
+    rows = read_lookup_csv(spark, path)
+    rows = rows.select(*[F.col(c).alias(c.lower()) for c in rows.columns])
+    return carriers(rows, order="src_order")
+
+
+def read_planes(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The aircraft registry from a headed CSV file, as text with whatever columns its header has."""
+    return spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
