@@ -76,13 +76,13 @@ def _count_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return lambda df: df.groupBy(*keys).agg(F.count(F.lit(1)).alias("flight_count"))
 
 
-def driver_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch report job: route, period, carrier-delay and season reports as headed CSVs.
 
     The lookup files are loaded and written as typed tables beside the
     reports, so the run's folder holds everything a dashboard needs.
     """
-    out = run_dir(spark, "driver_report_batch")
+    out = run_dir(spark, "batch_reports")
     f = type_once(spark, tables_dir, out)
     run_concurrently(
         [
@@ -151,9 +151,9 @@ def _shell_reports(spark: SparkSession, tables_dir: str, f: DataFrame) -> list[R
     return reports
 
 
-def shell_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def interactive_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The interactive report set: disruption, season, destination, origin, delay and served-airport reports."""
-    out = run_dir(spark, "shell_report_batch")
+    out = run_dir(spark, "interactive_reports")
     f = type_once(spark, tables_dir, out)
     return _write_all(spark, out, _shell_reports(spark, tables_dir, f))
 
