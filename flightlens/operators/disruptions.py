@@ -129,3 +129,11 @@ def disruption_rate_by_hour(flights: DataFrame) -> DataFrame:
         F.count_if(is_cancelled()).alias("cancelled_count"),
     )
     return counts.withColumn("cancel_rate", F.col("cancelled_count") / F.col("flights"))
+
+
+def cancellation_causes(flights: DataFrame) -> DataFrame:
+    """Cancelled lines per (airline, year, month, cancellation code); codes as written (A carrier,
+    B weather, C national air system, D security), a missing code being a group of its own."""
+    return flagged(flights, "cancelled").groupBy("unique_carrier", "year", "month", "cancellation_code").agg(
+        flight_count()
+    )

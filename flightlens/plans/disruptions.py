@@ -57,6 +57,11 @@ def disruption_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return disruptions.disruption_rate_by_hour(flights(spark, tables_dir))
 
 
+def cancellation_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled flights per airline, year, month and cancellation code."""
+    return disruptions.cancellation_causes(flights(spark, tables_dir))
+
+
 _DISRUPTED = "d AS (SELECT * FROM f WHERE cancelled = 1 OR diverted = 1)"
 _CARRIERS = """c AS (SELECT code, description FROM carrier_rows
     QUALIFY row_number() OVER (PARTITION BY code ORDER BY src_line DESC) = 1)"""
@@ -117,3 +122,9 @@ DISRUPTION_RATE_BY_HOUR_SQL = with_flights(
           FROM f WHERE crs_dep_time IS NOT NULL GROUP BY 1)
     """
 )
+CANCELLATION_CAUSES_SQL = with_flights(
+    """
+    SELECT unique_carrier, year, month, cancellation_code, count(*) AS flight_count
+    FROM f WHERE cancelled = 1 GROUP BY unique_carrier, year, month, cancellation_code
+    """
+)
