@@ -19,8 +19,13 @@ def flight_count() -> F.Column:
 
 
 def with_season(flights: DataFrame) -> DataFrame:
-    """Flights with a ``season`` column, keeping only lines whose month falls in a season."""
-    return flights.withColumn("season", season_of("month")).where(F.col("season").isNotNull())
+    """Flights with a ``season`` column, keeping only lines whose month falls in a season.
+
+    The filter tests the month directly (every month 1-12 has a season), so
+    the parsed month is evaluated once in the filter rather than once per
+    season branch.
+    """
+    return flights.where(F.col("month").isin(*range(1, 13))).withColumn("season", season_of("month"))
 
 
 def in_season(flights: DataFrame, season: str) -> DataFrame:
