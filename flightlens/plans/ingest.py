@@ -11,6 +11,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.operators.landing import landing_lag
 from flightlens.operators.quality import dedup_lines, field_errors
 from flightlens.plans.common import (
     airport_rows,
@@ -84,6 +85,11 @@ def flight_field_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current(spark, table_dir(spark, "flight_field_errors"))
 
 
+def landing_lag_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing month, how many lines landed and how long after their flight date."""
+    return landing_lag(type_flights(raw_flights(spark, tables_dir)))
+
+
 def ingest_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airports with valid coordinates, last valid line per code; publishes it and the rejects."""
     rows = airport_rows(spark, tables_dir)
@@ -129,6 +135,19 @@ FLIGHT_FIELD_ERRORS_SQL = with_flights(
     """.format(fields=", ".join(f for f in FLIGHT_FIELDS if f not in (
         "unique_carrier", "flight_num", "tail_num", "origin", "dest", "cancellation_code")))
 )
+LANDING_LAG_BY_MONTH_SQL = with_flights(
+    """
+    SELECT landing_month, count(*) AS lines, count(lag_days) AS dated_lines,
+           count(*) FILTER (WHERE lag_days > 30) AS late_lines,
+           CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_days) AS INTEGER) AS median_lag_days,
+           max(lag_days) AS max_lag_days
+    FROM (SELECT CAST(date_trunc('month', CAST(landed_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS landing_month,
+                 datediff('day', try_cast(make_date(year, month, day_of_month) AS DATE),
+                          CAST(landed_at AT TIME ZONE 'UTC' AS DATE)) AS lag_days
+          FROM f)
+    GROUP BY landing_month
+    """
+)
 INGEST_AIRPORTS_SQL = with_flights("SELECT iata, airport, city, state, country, lat, long FROM a")
 AIRPORT_REJECTS_SQL = """
 SELECT src_line, iata, lat, long,
