@@ -184,3 +184,27 @@ __all__ = [
     "season_destination_docs",
     "season_total_docs",
 ]
+
+EXPORT_BULK_DOCUMENTS_SQL = with_flights(
+    f"""
+    SELECT 'route_month' AS index_name,
+           CAST(json_object('index', json_object('_index', 'route_month')) AS VARCHAR) AS action,
+           CAST(json_object('count', c.flight_count, 'month', c.month, 'origin', c.origin, 'destination', c.dest,
+                            'origin_coordinates', {_COORD.format(t='o')},
+                            'destination_coordinates', {_COORD.format(t='d')}) AS VARCHAR) AS source
+    FROM (SELECT month, origin, dest, count(*) AS flight_count FROM f WHERE month IS NOT NULL GROUP BY ALL) c
+    JOIN a o ON o.iata = c.origin
+    JOIN a d ON d.iata = c.dest
+    """
+)
+EXPORT_SNAPSHOT_DOCUMENTS_SQL = with_flights(
+    f"""
+    SELECT k.id,
+           CAST(json_object('index', json_object('_index', 'season_totals', '_id', CAST(k.id AS VARCHAR))) AS VARCHAR)
+             AS action,
+           CAST(json_object('season', k.season, 'count', count(f.month)) AS VARCHAR) AS source
+    FROM (VALUES (1, 'winter'), (2, 'spring'), (3, 'summer'), (4, 'autumn')) k(id, season)
+    LEFT JOIN f ON {SEASON_SQL} = k.season
+    GROUP BY k.id, k.season
+    """
+)
