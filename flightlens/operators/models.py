@@ -20,6 +20,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvalu
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,9 +81,33 @@ def fit_with_cached_features(feature_stages: list, estimator: Estimator, train:
         fitted = estimator.fit(vectors)
     finally:
         vectors.unpersist()
+    if isinstance(estimator, TrainValidationSplit):
+        fitted = fitted.bestModel
     return PipelineModel(stages=[*features.stages, fitted])
 
 
+# Regularisation strengths tried for the cancellation classifier.
+CANCELLATION_REG_GRID = [1e-3, 1e-2, 3e-2]
+
+
+def tuned_cancellation_classifier(seed: int = 11) -> TrainValidationSplit:
+    """Logistic regression whose regularisation is chosen on a validation part of the training years.
+
+    The test year never takes part in the choice; the candidates are fitted
+    in parallel on the same kept training vectors.
+    """
+    lr = LogisticRegression(maxIter=100, tol=1e-4, elasticNetParam=0.0)
+    grid = ParamGridBuilder().addGrid(lr.regParam, CANCELLATION_REG_GRID).build()
+    return TrainValidationSplit(
+        estimator=lr,
+        estimatorParamMaps=grid,
+        evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"),
+        trainRatio=0.8,
+        parallelism=len(CANCELLATION_REG_GRID),
+        seed=seed,
+    )
+
+
 def cancellation_feature_stages() -> list:
     stages = _one_hot(CANCELLATION_CATEGORIES, CANCELLATION_SLOTS)
     inputs = [f"{c}_vec" for c in CANCELLATION_CATEGORIES + CANCELLATION_SLOTS] + ["log_distance"]
@@ -95,8 +120,7 @@ def train_cancellation_model(flights: DataFrame) -> tuple[PipelineModel, DataFra
     feats = cancellation_features(flights)
     train = feats.where(F.col("year") <= TRAIN_LAST_YEAR)
     test = feats.where(F.col("year") == TEST_YEAR)
-    classifier = LogisticRegression(maxIter=100, tol=1e-4, regParam=1e-4, elasticNetParam=0.0)
-    return fit_with_cached_features(cancellation_feature_stages(), classifier, train), test
+    return fit_with_cached_features(cancellation_feature_stages(), tuned_cancellation_classifier(), train), test
 
 
 def score_cancellations(model: PipelineModel, rows: DataFrame) -> DataFrame:
