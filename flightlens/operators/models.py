@@ -51,6 +51,11 @@ def _one_hot(columns: list[str], numeric_slots: list[str]) -> list:
     return stages
 
 
+def code_value(column: str) -> F.Column:
+    """A code as a category value: the text prefixed with ``=`` (so an empty code is a value too), NULL as ``missing``."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit("missing")).alias(column)
+
+
 def cancellation_features(flights: DataFrame) -> DataFrame:
     """Pre-departure facts of labelled lines (cancelled number 0 or 1) with ``label``."""
     labelled = flights.where(F.col("cancelled").isin(0, 1))
@@ -59,7 +64,7 @@ def cancellation_features(flights: DataFrame) -> DataFrame:
         "src_line",
         "year",
         F.col("cancelled").cast("double").alias("label"),
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CANCELLATION_CATEGORIES],
+        *[code_value(c) for c in CANCELLATION_CATEGORIES],
         F.coalesce(F.col("month"), F.lit(0)).alias("month_slot"),
         F.coalesce(F.col("day_of_week"), F.lit(0)).alias("day_of_week_slot"),
         F.coalesce(clock_hour("crs_dep_time"), F.lit(24)).alias("dep_hour_slot"),
@@ -151,7 +156,7 @@ def delay_features(flights: DataFrame) -> DataFrame:
         F.col("arr_delay").cast("double").alias("label"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in DELAY_NUMERIC],
         F.col("taxi_out").isNull().cast("double").alias("taxi_out_missing"),
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in DELAY_CATEGORIES],
+        *[code_value(c) for c in DELAY_CATEGORIES],
         F.coalesce(F.col("month"), F.lit(0)).alias("month_slot"),
         F.coalesce(clock_hour("crs_dep_time"), F.lit(24)).alias("dep_hour_slot"),
     )

@@ -32,3 +32,11 @@ def test_clusters_cover_every_origin(spark, data_dir):
     rows = models.airport_delay_clusters(spark, tables).collect()
     assert rows and len({r["airport"] for r in rows}) == len(rows)
     assert {r["cluster"] for r in rows} <= set(range(4))
+
+
+def test_models_handle_odd_codes(spark, data_dir):
+    # The odd tables carry NULL and empty codes, which must still encode as categories.
+    tables = f"{data_dir}/odd"
+    assert models.cancellation_risk_model(spark, tables).first()["auc"] >= 0.6
+    row = models.arrival_delay_model(spark, tables).first()
+    assert row["mae"] <= row["baseline_mae"] / 2
