@@ -51,7 +51,10 @@ def append_new_lines(batch: DataFrame, table_path: str) -> None:
             fresh_only = fresh.join(existing, on=["src_file", "src_line"], how="left_anti")
         else:
             fresh_only = fresh
-        fresh_only.select(*TYPED_COLUMNS).write.mode("append").partitionBy("src_file").parquet(table_path)
+        # Rebalancing on the partition column gives each delivery file's folder a few
+        # well-sized files instead of one small file per task.
+        out = fresh_only.select(*TYPED_COLUMNS).hint("rebalance", "src_file")
+        out.write.mode("append").partitionBy("src_file").parquet(table_path)
     finally:
         fresh.unpersist()
 
