@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.operators import delays, documents
-from flightlens.plans.common import SEASON_SQL, airports, flights, materialize, shared_root, with_flights
+from flightlens.plans.common import SEASON_SQL, airports, flights, materialize, run_dir, shared_root, with_flights
 from flightlens.sinks.documents import export_bulk, export_bulk_by, export_snapshot
 
 
@@ -26,16 +26,30 @@ def _export(spark: SparkSession, docs: DataFrame, index: str) -> DataFrame:
     return done
 
 
+def _route_docs(spark: SparkSession, tables_dir: str, period: str, field: str, index: str) -> DataFrame:
+    """Map documents for one period, exported; the groups left off the map are written beside the export."""
+    f, a = flights(spark, tables_dir), airports(spark, tables_dir)
+    docs = _export(spark, documents.route_period_docs(f, a, period, field), index)
+    skipped = documents.route_period_unmapped(f, a, period)
+    skipped.write.parquet(f"{run_dir(spark, index)}/unmapped_routes")
+    return docs
+
+
 def route_month_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route traffic per month as map documents with both airports' coordinates."""
-    docs = documents.route_month_docs(flights(spark, tables_dir), airports(spark, tables_dir))
-    return _export(spark, docs, "route_month")
+    """Route traffic per month as map documents with both airports' coordinates.
+
+    Route-month groups whose origin or destination has no valid airport are
+    written to the run folder as ``unmapped_routes``.
+    """
+    return _route_docs(spark, tables_dir, "month", "month", "route_month")
 
 
 def route_weekday_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route traffic per weekday as map documents with both airports' coordinates."""
-    docs = documents.route_weekday_docs(flights(spark, tables_dir), airports(spark, tables_dir))
-    return _export(spark, docs, "route_weekday")
+    """Route traffic per weekday as map documents with both airports' coordinates.
+
+    Route-weekday groups that cannot be mapped are written to the run folder.
+    """
+    return _route_docs(spark, tables_dir, "day_of_week", "day", "route_weekday")
 
 
 def disruption_total_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
