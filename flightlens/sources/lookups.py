@@ -25,10 +25,6 @@ def last_per_key(df: DataFrame, key: str | list[str], order: str, fields: list[s
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_last.{f}").alias(f) for f in payload])
 
 
-def read_airport_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def airport_coordinates(rows: DataFrame) -> DataFrame:
     """Airport lines with ``lat_value`` and ``long_value`` parsed (NULL when invalid)."""
     return rows.withColumn("lat_value", finite_decimal("lat")).withColumn("long_value", finite_decimal("long"))

@@ -70,3 +70,26 @@ def test_reports_agree(spark, data_dir):
     diverted = sum(v for (d, c), v in by_flag.items() if d == 1)
     assert disruptions.cancellations_by_route(f).agg(F.sum("flight_count")).first()[0] == cancelled
     assert disruptions.diversions_by_route(f).agg(F.sum("flight_count")).first()[0] == diverted
+
+
+def test_file_readers_and_small_operators(spark, tmp_path, data_dir):
+    from flightlens.operators import delays, documents, geo
+    from flightlens.sources.lookups import read_airports, read_planes
+
+    # Made-up airport and registry files.
+    (tmp_path / "airports.csv").write_text(
+        "iata,airport,city,state,country,lat,long\nAAA,A,C,S,USA,0.0005,-73.25\nAAA,A2,C,S,USA,NaN,1\n"
+    )
+    (tmp_path / "planes.csv").write_text("tailnum,type,manufacturer\nN1,Corp,Maker\nN2,,\n")
+    airports = read_airports(spark, str(tmp_path / "airports.csv"))
+    assert [r["coordinates"] for r in geo.with_geo_point(airports).collect()] == ["0.0005, -73.25"]
+    planes = read_planes(spark, str(tmp_path / "planes.csv"))
+    assert planes.columns == ["tailnum", "type", "manufacturer"] and planes.count() == 2
+
+    f = flights(spark, f"{data_dir}/sf0.001")
+    assert disruptions.disrupted_flights(f).count() == disruptions.disrupted(f).count()
+    assert disruptions.flagged_flights(f, "diverted").count() == f.where("diverted = 1").count()
+    assert delays.nonzero_delay(f, "arr_delay").where("arr_delay = 0 OR arr_delay IS NULL").count() == 0
+    docs = documents.route_disruption_docs(disruptions.cancellations_by_route(f))
+    assert docs.columns == ["origin", "destination", "count"]
+    assert docs.agg(F.sum("count")).first()[0] == f.where("cancelled = 1").count()
