@@ -23,14 +23,16 @@ from flightlens.schema import (
     LINEAGE_FIELDS,
     NUMERIC_FIELDS,
     RAW_FLIGHT_SCHEMA,
-    TYPED_FLIGHT_SCHEMA,
 )
 
 
 def read_flight_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The raw on-time lines stored as Parquet (all 29 fields text, plus lineage)."""
+    """The raw on-time lines stored as Parquet (all 29 fields text, plus lineage).
+
+    The schema is given, so no file footers are read to infer it.
+    """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.parquet(*paths)
+    return spark.read.schema(RAW_FLIGHT_SCHEMA).parquet(*paths)
 
 
 def type_flights(raw: DataFrame, keep_lineage: bool = True) -> DataFrame:
@@ -104,27 +106,6 @@ def read_flights_csv_positional(spark: SparkSession, paths: str | Iterable[str])
     return bind_by_position(_csv_lineage(df))
 
 
-def flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed flights of ``<tables_dir>/flight_records.parquet``."""
-    return type_flights(read_flight_records(spark, f"{tables_dir}/flight_records.parquet"))
-
-
-__all__ = [
-    "name_columns",
-    "read_flights",
-    "read_flights_positional",
-    "RAW_FLIGHT_SCHEMA",
-    "TYPED_FLIGHT_SCHEMA",
-    "bind_by_header",
-    "bind_by_position",
-    "flights",
-    "read_flight_records",
-    "read_flights_csv",
-    "read_flights_csv_positional",
-    "type_flights",
-]
-
-
 def read_flights(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Typed flights from headed on-time CSV files (fields bound by header name)."""
     return type_flights(read_flights_csv(spark, paths))
