@@ -222,52 +222,69 @@ def publish_report_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
             "destination_coordinates",
         )
 
-    def counts(rows: DataFrame, *cols: str) -> DataFrame:
-        return rows.select(*cols, F.col("flight_count").alias("count"))
-
     def route_counts_docs(rows: DataFrame) -> DataFrame:
         return rows.select("origin", F.col("dest").alias("destination"), F.col("flight_count").alias("count"))
 
-    indexes = {
-        "route_month": route_docs(back("route_counts_by_month"), "month", "month"),
-        "route_weekday": route_docs(back("route_counts_by_day_of_week"), "day_of_week", "day"),
-        "disruption_months": counts(back("disruptions_by_month"), "diverted", "cancelled", "month"),
-        "route_diversions": route_counts_docs(back("diversions_by_route")),
-        "route_cancellations": route_counts_docs(back("cancellations_by_route")),
-        "arrival_delays": documents.delay_docs(back("arrival_delay_by_flight"), "arrival"),
-        "departure_delays": documents.delay_docs(back("departure_delay_by_flight"), "departure"),
+    # index -> (report it is built from, documents)
+    bulk = {
+        "route_month": ("route_counts_by_month", route_docs(back("route_counts_by_month"), "month", "month")),
+        "route_weekday": (
+            "route_counts_by_day_of_week",
+            route_docs(back("route_counts_by_day_of_week"), "day_of_week", "day"),
+        ),
+        "disruption_months": (
+            "disruptions_by_month",
+            back("disruptions_by_month").select("diverted", "cancelled", "month", F.col("flight_count").alias("count")),
+        ),
+        "route_diversions": ("diversions_by_route", route_counts_docs(back("diversions_by_route"))),
+        "route_cancellations": ("cancellations_by_route", route_counts_docs(back("cancellations_by_route"))),
+        "arrival_delays": ("arrival_delay_by_flight", documents.delay_docs(back("arrival_delay_by_flight"), "arrival")),
+        "departure_delays": (
+            "departure_delay_by_flight",
+            documents.delay_docs(back("departure_delay_by_flight"), "departure"),
+        ),
     }
     for name in SEASON_NAMES:
-        indexes[f"season_destinations_{name}"] = back(f"season_destinations_{name}", "season_destinations").select(
-            F.col("dest").alias("destination"), F.col("flight_count").alias("count")
+        report = f"season_destinations_{name}"
+        bulk[report] = (
+            report,
+            back(report, "season_destinations").select(
+                F.col("dest").alias("destination"), F.col("flight_count").alias("count")
+            ),
         )
-    def export(index: str, docs: DataFrame):
+    snapshots = {
+        "disruption_totals": (
+            "disruption_totals",
+            back("disruption_totals").select(
+                (F.col("cancelled") + 2 * F.col("diverted")).cast("int").alias("id"),
+                "diverted",
+                "cancelled",
+                F.col("flight_count").alias("count"),
+            ),
+        ),
+        "season_totals": (
+            "season_totals",
+            back("season_totals").select(F.col("season_id").alias("id"), "season", F.col("flight_count").alias("count")),
+        ),
+    }
+
+    def export(index: str, report: str, docs: DataFrame, snapshot: bool):
         def task():
             done = materialize(docs)
-            export_bulk(done, index, f"{out}/exports/{index}")
+            if snapshot:
+                export_snapshot(done, index, f"{out}/exports/{index}", "id")
+            else:
+                export_bulk(done, index, f"{out}/exports/{index}")
             n = done.count()
             done.unpersist()
-            return index, n
+            rejected = spark.read.parquet(f"{out}/rejects/{report}").count()
+            return index, n, rejected
 
         return task
 
-    summary = run_concurrently(export(index, docs) for index, docs in indexes.items())
-    totals = back("disruption_totals").select(
-        (F.col("cancelled") + 2 * F.col("diverted")).cast("int").alias("id"),
-        "diverted",
-        "cancelled",
-        F.col("flight_count").alias("count"),
-    )
-    seasons = back("season_totals").select(
-        F.col("season_id").alias("id"), "season", F.col("flight_count").alias("count")
-    )
-    for index, docs in (("disruption_totals", materialize(totals)), ("season_totals", materialize(seasons))):
-        export_snapshot(docs, index, f"{out}/exports/{index}", "id")
-        summary.append((index, docs.count()))
-    rejected = spark.read.schema("reason string").parquet(f"{out}/rejects/*").count()
-    return spark.createDataFrame(
-        [(i, n) for i, n in summary], "index string, documents bigint"
-    ).withColumn("rejected_rows_all_reports", F.lit(rejected).cast("long"))
+    tasks = [export(i, r, d, False) for i, (r, d) in bulk.items()]
+    tasks += [export(i, r, d, True) for i, (r, d) in snapshots.items()]
+    return spark.createDataFrame(run_concurrently(tasks), "index string, documents bigint, rejected bigint")
 
 
 ROUNDTRIP_LAYOUT = REPORT_LAYOUTS["route_counts_by_month"]
