@@ -140,7 +140,7 @@ LANDING_LAG_BY_MONTH_SQL = with_flights(
     SELECT landing_month, count(*) AS lines, count(lag_days) AS dated_lines,
            count(*) FILTER (WHERE lag_days > 30) AS late_lines,
            CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_days) AS INTEGER) AS median_lag_days,
-           max(lag_days) AS max_lag_days
+           CAST(max(lag_days) AS INTEGER) AS max_lag_days
     FROM (SELECT CAST(date_trunc('month', CAST(landed_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS landing_month,
                  datediff('day', try_cast(make_date(year, month, day_of_month) AS DATE),
                           CAST(landed_at AT TIME ZONE 'UTC' AS DATE)) AS lag_days
