@@ -78,3 +78,17 @@ def test_incremental_ingest_keeps_each_line_once(spark, tmp_path):
                     ("otp_200409_b000.csv", 2), ("otp_200409_b000.csv", 3)]
     late = got.where((F.col("src_file") == "otp_200409_b000.csv") & (F.col("src_line") == 3)).first()
     assert late["month"] == 7 and late["cancelled"] is None and late["dest"] is None
+
+
+def test_snapshot_table_replay_is_idempotent(spark, tmp_path):
+    from flightlens.streaming.results import SnapshotTable
+
+    table = SnapshotTable(spark, str(tmp_path / "result"), ["k"])
+    schema = "k string, n bigint"
+    table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    table.upsert(spark.createDataFrame([("b", 5), (None, 1)], schema), 1)
+    # Batch 1 replayed after a crash, then batch 2.
+    table.upsert(spark.createDataFrame([("b", 5), (None, 1)], schema), 1)
+    table.upsert(spark.createDataFrame([("c", 7)], schema), 2)
+    got = sorted((tuple(r) for r in table.current(schema).collect()), key=str)
+    assert got == sorted([("a", 1), ("b", 5), (None, 1), ("c", 7)], key=str)
