@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.operators.joins import DEFAULT_BROADCAST_ROWS
+from flightlens.operators.joins import DEFAULT_BROADCAST_ROWS, keep_fresh
 
 DAMPING = 0.85
 
@@ -73,10 +73,8 @@ def pagerank(
         # Error after stopping is at most tol * d / (1 - d); keep it far below (1 - d) / N.
         tol = 1e-6 * (1 - damping) / n * (1 - damping) / damping
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    transitions = (
-        edges.join(out_w, on="src")
-        .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    transitions = keep_fresh(
+        edges.join(out_w, on="src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
     )
     state = (
         nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("has_out")), on="node", how="left")

@@ -10,9 +10,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark import StorageLevel
 from pyspark.sql import Column
 
+from flightlens.operators.joins import keep_fresh
 from flightlens.schema import FLIGHT_FIELDS, NUMERIC_FIELDS
 from flightlens.sinks.reports import write_report_csv
 from flightlens.sources import lookups
@@ -103,9 +103,9 @@ def materialize(df: DataFrame) -> DataFrame:
     Used for results that are both written and returned: the write computes
     and keeps them, and the caller reads the kept rows instead of scanning
     the flight lines again.  Kept blocks lost with an executor are recomputed
-    from the lineage.
+    from the lineage; a rerun recomputes from the current files.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return keep_fresh(df)
 
 
 def run_concurrently(tasks: Iterable[Callable[[], object]], workers: int = 4) -> list:
