@@ -13,7 +13,6 @@ from the flight lines.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +42,7 @@ def _cut(df: DataFrame) -> DataFrame:
     The rows are kept while the checkpoint is written, so they are computed
     once rather than once for counting and again for writing.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = keep_fresh(df)
     out = kept.checkpoint(eager=True)
     kept.unpersist()
     return out
