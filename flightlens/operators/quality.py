@@ -24,20 +24,15 @@ def field_errors(raw: DataFrame, fields: list[str] = NUMERIC_FIELDS) -> DataFram
     """(src_file, src_line, field, value) for every numeric field that is bad.
 
     A value is bad when it is not NULL, not the missing marker ``NA``, and not
-    a whole number.  Each line's bad fields are collected in a small array
-    and unfolded, so lines without errors produce nothing; repeated lines
-    collapse to one row per (src_file, src_line, field).
+    a whole number.  Each line is unfolded into one (field, value) row per
+    numeric field with ``stack`` (a generator that stays in generated code,
+    unlike a higher-order filter over an array) and the good values are
+    filtered out at once; repeated lines collapse to one row per
+    (src_file, src_line, field), combined within each task before the shuffle.
     """
     lines = raw.where(not_header_line("year"))
-    checks = F.array(
-        *[
-            F.struct(F.lit(f).alias("field"), F.col(f).alias("value"), whole_number(F.col(f)).isNull().alias("bad"))
-            for f in fields
-        ]
-    )
-    bad = F.filter(
-        checks,
-        lambda s: s["bad"] & s["value"].isNotNull() & (s["value"] != F.lit(MISSING_MARKER)),
-    )
-    errors = lines.select("src_file", "src_line", F.inline(bad)).select("src_file", "src_line", "field", "value")
-    return errors.dropDuplicates(["src_file", "src_line", "field"])
+    pairs = ", ".join(f"'{f}', `{f}`" for f in fields)
+    unfolded = lines.selectExpr("src_file", "src_line", f"stack({len(fields)}, {pairs}) AS (field, value)")
+    value = F.col("value")
+    bad = unfolded.where(value.isNotNull() & (value != F.lit(MISSING_MARKER)) & whole_number(value).isNull())
+    return bad.dropDuplicates(["src_file", "src_line", "field"])
