@@ -144,3 +144,20 @@ def tail_number_activity(flights: DataFrame, latest_planes: DataFrame) -> DataFr
     return activity.join(bounded_broadcast(registry), on="tail_num", how="left").select(
         "tail_num", "flight_count", "total_distance", "manufacturer", "model"
     )
+
+
+def aircraft_utilisation(flights: DataFrame, latest_planes: DataFrame) -> DataFrame:
+    """Flights and scheduled block minutes per (tail number, year, month), with the year built.
+
+    ``year_built`` is the registry's text as written for the tail number's
+    last registry line (NULL when the aircraft is not registered).  Lines
+    are aggregated per aircraft and month before the registry joins in.
+    """
+    use = flights.groupBy("tail_num", "year", "month").agg(
+        flight_count(),
+        F.sum(F.col("crs_elapsed_time").cast("long")).alias("scheduled_block_minutes"),
+    )
+    registry = latest_planes.select(F.col("tailnum").alias("tail_num"), F.col("year").alias("year_built"))
+    return use.join(bounded_broadcast(registry), on="tail_num", how="left").select(
+        "tail_num", "year", "month", "flight_count", "scheduled_block_minutes", "year_built"
+    )

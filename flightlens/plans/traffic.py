@@ -101,6 +101,12 @@ def tail_number_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.tail_number_activity(flights(spark, tables_dir), registry)
 
 
+def aircraft_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights and scheduled block minutes per aircraft and month, with the year it was built."""
+    registry = latest_planes(plane_rows(spark, tables_dir))
+    return traffic.aircraft_utilisation(flights(spark, tables_dir), registry)
+
+
 def _route_counts_sql(period: str) -> str:
     return with_flights(
         f"SELECT {period}, origin, dest, count(*) AS flight_count FROM f GROUP BY {period}, origin, dest"
@@ -174,3 +180,15 @@ TAIL_NUMBER_ACTIVITY_SQL = with_flights(
        t AS (SELECT tail_num, count(*) AS flight_count, CAST(sum(distance) AS BIGINT) AS total_distance
              FROM f GROUP BY tail_num)""",
 )
+
+AIRCRAFT_UTILISATION_SQL = with_flights(
+    """
+    SELECT u.tail_num, u.year, u.month, u.flight_count, u.scheduled_block_minutes, p.year AS year_built
+    FROM (SELECT tail_num, year, month, count(*) AS flight_count,
+                 CAST(sum(crs_elapsed_time) AS BIGINT) AS scheduled_block_minutes
+          FROM f GROUP BY tail_num, year, month) u
+    LEFT JOIN (SELECT tailnum, year FROM plane_rows
+               QUALIFY row_number() OVER (PARTITION BY tailnum ORDER BY src_line DESC) = 1) p
+      ON p.tailnum = u.tail_num
+    """
+)
