@@ -13,6 +13,7 @@ from the flight lines.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +43,8 @@ def _cut(df: DataFrame) -> DataFrame:
     The rows are kept while the checkpoint is written, so they are computed
     once rather than once for counting and again for writing.
     """
-    kept = keep_fresh(df)
+    # Each iteration's plan reads the previous checkpoint, so it never matches older kept rows.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = kept.checkpoint(eager=True)
     kept.unpersist()
     return out
