@@ -161,3 +161,24 @@ def aircraft_utilisation(flights: DataFrame, latest_planes: DataFrame) -> DataFr
     return use.join(bounded_broadcast(registry), on="tail_num", how="left").select(
         "tail_num", "year", "month", "flight_count", "scheduled_block_minutes", "year_built"
     )
+
+
+def airport_hourly_banks(flights: DataFrame) -> DataFrame:
+    """Per (airport, clock hour): scheduled departures (as origin) and arrivals (as dest) side by side.
+
+    Hubs run banks of arrivals followed by departures; this shows them.  Each
+    line gives a departure event at its origin and an arrival event at its
+    destination; NULL times give no event, NULL codes are an airport of their own.
+    """
+    events = flights.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("origin").alias("airport"), F.col("crs_dep_time").alias("hhmm"), F.lit(1).alias("dep")),
+                F.struct(F.col("dest").alias("airport"), F.col("crs_arr_time").alias("hhmm"), F.lit(0).alias("dep")),
+            )
+        )
+    ).where(F.col("hhmm").isNotNull())
+    return events.groupBy("airport", clock_hour("hhmm").alias("hour")).agg(
+        F.count_if(F.col("dep") == 1).alias("departures"),
+        F.count_if(F.col("dep") == 0).alias("arrivals"),
+    )

@@ -107,6 +107,11 @@ def aircraft_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.aircraft_utilisation(flights(spark, tables_dir), registry)
 
 
+def airport_hourly_banks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled departures and arrivals per airport and clock hour."""
+    return traffic.airport_hourly_banks(flights(spark, tables_dir))
+
+
 def _route_counts_sql(period: str) -> str:
     return with_flights(
         f"SELECT {period}, origin, dest, count(*) AS flight_count FROM f GROUP BY {period}, origin, dest"
@@ -192,3 +197,14 @@ AIRCRAFT_UTILISATION_SQL = with_flights(
       ON p.tailnum = u.tail_num
     """
 )
+
+AIRPORT_HOURLY_BANKS_SQL = with_flights(
+    """
+    SELECT airport, CAST(((hhmm // 100) % 24 + 24) % 24 AS INTEGER) AS hour,
+           count(*) FILTER (WHERE dep = 1) AS departures, count(*) FILTER (WHERE dep = 0) AS arrivals
+    FROM (SELECT origin AS airport, crs_dep_time AS hhmm, 1 AS dep FROM f
+          UNION ALL SELECT dest, crs_arr_time, 0 FROM f) e
+    WHERE hhmm IS NOT NULL
+    GROUP BY ALL
+    """
+)
