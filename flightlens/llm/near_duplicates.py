@@ -7,14 +7,16 @@ Jaccard similarity of 0.75 or more.  The join follows prefix filtering:
    share one of the first few, the prefix; a shingle that only one document has
    cannot be shared, so most documents have nothing to look for and drop out.
 2. Sets that share a prefix shingle are compared by length, by how much can
-   still be shared after that place (positional filter), and by how their
-   shingles spread over ranges of hash values (suffix filter).
+   still be shared from that place on (positional filter), and by whether they
+   have odd numbers of shingles in the same ranges of hash values (suffix
+   filter: each range that differs holds a shingle that is not shared).
 3. What is left is verified once per pair on the whole sets.
 
 Thousands of near copies would give millions of pairs that say the same, so the
-join runs in two rounds.  First every set of a shingle's list is compared with
-two of the list only.  Then each list is searched for pairs that are not yet in
-one class; none of those is left out, so the classes are exact.
+join runs in rounds.  First every set is compared with three others of its
+lists at most, then classes that meet in a list by a few of their sets.  At last
+each list is searched for pairs that are not yet in one class; none of those is
+left out, so the classes are exact.
 """
 
 from __future__ import annotations
@@ -33,7 +35,9 @@ from flightlens.llm.words import find_words, mix, run_starts, runs
 WORDS = 5
 # Linked when PERCENT * |union| <= 100 * |intersection|.
 PERCENT = 75
-RANGES = 8  # ranges of hash values that the suffix filter counts
+# The suffix filter notes for each of 256 ranges of hash values whether a set has an odd number of shingles in it.
+MARKS = ["marks_0", "marks_1", "marks_2", "marks_3"]
+ENTRY = ["set_key", "size", "place", "alone", *MARKS]
 
 
 def shingle_sets(texts: pa.Array, n: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -107,40 +111,39 @@ def _prefix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each shared shingle within a set's prefix."""
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
-            keys, sizes, places, spreads, shingles = [], [], [], [], []
+            shingles, columns = [], []
             for row in batch.slice(at, 500).to_pylist():
                 own = np.frombuffer(row["shared"], np.uint64)
                 last = int(prefix_length(np.array([row["n_shingles"]]))[0]) - row["alone"]
-                spread = np.bincount((own >> np.uint64(61)).astype(int), minlength=RANGES).tolist()
+                odd = np.bincount((own >> np.uint64(56)).astype(int), minlength=256) & 1
+                entry = np.empty((len(ENTRY), min(last, len(own))), np.int64)
+                entry[:2] = [[row["set_key"]], [row["n_shingles"]]]
+                entry[2] = np.arange(row["alone"], row["alone"] + entry.shape[1])
+                entry[3] = row["alone"]
+                entry[4:] = np.packbits(odd.astype(np.uint8)).view(np.int64)[:, None]
                 shingles.append(own[:last].view(np.int64))
-                places.append(np.arange(row["alone"], row["alone"] + last))
-                keys += [row["set_key"]] * last
-                sizes += [row["n_shingles"]] * last
-                spreads += [spread] * last
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate(shingles)),
-                    pa.array(keys, pa.int64()),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(np.concatenate(places)),
-                    pa.array(spreads, pa.list_(pa.int32())),
-                ],
-                ["shingle", "set_key", "size", "place", "spread"],
-            )
-
-
-def _can_match(a: str, b: str) -> Column:
-    """Whether two sets that share a prefix shingle can be similar: length, positional and suffix filter."""
+                columns.append(entry)
+            arrays = [pa.array(np.concatenate(shingles)), *map(pa.array, np.concatenate(columns, axis=1))]
+            yield pa.RecordBatch.from_arrays(arrays, ["shingle", *ENTRY])
+
+
+def _can_match(a: str, b: str, first: bool = True) -> Column:
+    """Whether two sets that share a prefix shingle can be similar: length, positional and suffix filter.
+
+    With ``first``, whether they can be if this is the first shingle that both
+    have: nothing before it is shared then, and each similar pair has such a place.
+    """
     field = lambda side, name: F.col(f"{side}.{name}")
     both = field(a, "size") + field(b, "size")
     needed = F.ceil(both * PERCENT / (100 + PERCENT))
     left = F.least(field(a, "size") - field(a, "place"), field(b, "size") - field(b, "place"))
-    apart = F.aggregate(
-        F.zip_with(field(a, "spread"), field(b, "spread"), lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x
-    )
+    if not first:
+        left += F.least(field(a, "place"), field(b, "place"))
+    apart = field(a, "alone") + field(b, "alone")
+    for marks in MARKS:
+        apart += F.bit_count(field(a, marks).bitwiseXOR(field(b, marks)))
     short, long_ = F.least(field(a, "size"), field(b, "size")), F.greatest(field(a, "size"), field(b, "size"))
-    earlier = F.least(field(a, "place"), field(b, "place"))
-    return (short * 100 >= long_ * PERCENT) & (earlier + left >= needed) & (both - apart >= 2 * needed)
+    return (short * 100 >= long_ * PERCENT) & (left >= needed) & (both - apart >= 2 * needed)
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -186,31 +189,49 @@ def similar_classes(sets: DataFrame) -> DataFrame:
         F.any_value("n_shingles").alias("n_shingles"), F.any_value("alone").alias("alone"), F.any_value("shared").alias("shared")
     )
     sets = saved(sets, "near_duplicates")
-    found = sets.mapInArrow(_prefix_rows, "shingle long, set_key long, size long, place long, spread array<int>")
-    entry = F.struct("set_key", "size", "place", "spread")
+    found = sets.mapInArrow(_prefix_rows, ", ".join(f"{c} long" for c in ["shingle", *ENTRY]))
+    entry = F.struct(*ENTRY)
     lists = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.min(entry).alias("x"), F.max(entry).alias("y"))
     rows = saved(found.join(lists.where("sets > 1"), "shingle").drop("sets"), "near_duplicates")
 
-    def pair(a: Column, b: Column) -> list[Column]:
+    def pair(a: str, b: str) -> list[Column]:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
-    hub = F.explode(F.array("x", "y")).alias("hub")
-    tried = rows.select(F.struct("set_key", "size", "place", "spread").alias("own"), hub)
-    tried = tried.where((F.col("own.set_key") != F.col("hub.set_key")) & _can_match("own", "hub"))
-    links = saved(verified(tried.select(*pair(F.col("own.set_key"), F.col("hub.set_key"))).distinct(), sets), "near_duplicates")
+    def placed(known: DataFrame) -> DataFrame:
+        """The lists' rows with the class of their set, and that of the first set in the list."""
+        out = rows.select("shingle", entry.alias("own"), "x")
+        for side in ("own", "x"):
+            of = known.select(F.col("set_key").alias("_key"), F.col("class").alias(f"{side}_class"))
+            out = out.join(of, F.col(f"{side}.set_key") == F.col("_key"), "left").drop("_key")
+            out = out.withColumn(f"{side}_class", F.coalesce(f"{side}_class", f"{side}.set_key"))
+        return saved(out, "near_duplicates")
+
+    # First, each set is compared with the first and last sets of its lists: the smallest and largest of
+    # those join classes, the commonest is most alike.
+    tried = rows.select(entry.alias("own"), F.explode(F.array("x", "y")).alias("hub"))
+    tried = tried.where((F.col("own.set_key") != F.col("hub.set_key")) & _can_match("own", "hub", first=False))
+    hubs = F.array(F.min("hub.set_key"), F.max("hub.set_key"), F.mode("hub.set_key", deterministic=True))
+    tried = tried.groupBy("own.set_key").agg(hubs.alias("hubs")).select("set_key", F.explode("hubs").alias("hub"))
+    links = saved(verified(tried.select(*pair("set_key", "hub")).distinct(), sets), "near_duplicates")
+
+    # Then classes that meet in a list are compared by two sets of each, as long as that joins any.
+    while True:
+        lists = placed(classes(links))
+        ends = lists.groupBy("shingle", F.col("own_class").alias("class")).agg(F.min("own").alias("x"), F.max("own").alias("y"))
+        ends = ends.select("shingle", "class", F.explode(F.array("x", "y")).alias("own"))
+        others = ends.select("shingle", F.col("class").alias("out_class"), F.col("own").alias("out"))
+        met = ends.join(others, "shingle").where((F.col("class") < F.col("out_class")) & _can_match("own", "out", first=False))
+        both = F.struct("own.set_key", F.col("out.set_key").alias("other"))
+        met = met.groupBy("class", "out_class").agg(F.array(F.min(both), F.max(both), F.mode(both, deterministic=True)).alias("pairs"))
+        new = saved(verified(met.select(F.inline("pairs")).select(*pair("set_key", "other")).distinct(), sets), "near_duplicates")
+        if new.isEmpty():
+            break
+        links = links.union(new)
 
     # Every list is now searched for pairs of different classes: its sets outside the first set's class, with all.
-    known = classes(links)
-    placed = rows.join(known, "set_key", "left").withColumn("class", F.coalesce("class", "set_key"))
-    first = known.select(F.col("set_key").alias("first_key"), F.col("class").alias("first_class"))
-    placed = placed.withColumn("first_key", F.col("x.set_key")).join(first, "first_key", "left")
-    placed = saved(
-        placed.select("shingle", entry.alias("own"), "class", F.coalesce("first_class", "first_key").alias("first_class")),
-        "near_duplicates",
-    )
-    outside = placed.where("class <> first_class").select("shingle", F.col("own").alias("out"), F.col("class").alias("out_class"))
-    rest = placed.join(outside, "shingle").where((F.col("class") != F.col("out_class")) & _can_match("own", "out"))
-    more = verified(rest.select(*pair(F.col("own.set_key"), F.col("out.set_key"))).distinct(), sets)
+    outside = lists.where("own_class <> x_class").select("shingle", F.col("own").alias("out"), F.col("own_class").alias("out_class"))
+    rest = lists.join(outside, "shingle").where((F.col("own_class") != F.col("out_class")) & _can_match("own", "out"))
+    more = saved(verified(rest.select(*pair("own.set_key", "out.set_key")).distinct(), sets), "near_duplicates")
     return classes(links.union(more))
 
 
