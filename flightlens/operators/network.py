@@ -84,7 +84,7 @@ def pagerank(
     state = _cut(state)
     broadcast_ranks = n <= DEFAULT_BROADCAST_ROWS
     dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for step in range(1, max_iter + 1):
+    for _ in range(max_iter):
         ranks = state.select(F.col("node").alias("src"), F.col("rank").alias("src_rank"))
         if broadcast_ranks:
             ranks = F.broadcast(ranks)
@@ -109,6 +109,8 @@ def pagerank(
         dangling_mass = stats["dangling_mass"]
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"the ranks still change after {max_iter} rounds")
     transitions.unpersist()
     return state.select(F.col("node").alias("airport"), F.col("rank").alias("pagerank"))
 
@@ -137,8 +139,8 @@ def _propagate_min(state: DataFrame, links: DataFrame, value: str, bump: int, ma
         changed = new.where("_changed").limit(1).count()
         state = new.drop("_changed")
         if changed == 0:
-            break
-    return state
+            return state
+    raise RuntimeError(f"{value} still changes after {max_iter} rounds")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100_000) -> DataFrame:

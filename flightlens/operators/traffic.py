@@ -49,6 +49,15 @@ def route_distance(flights: DataFrame, period: str) -> DataFrame:
     return flights.groupBy(p, "origin", "dest").agg(F.sum(F.col("distance").cast("long")).alias("total_distance"))
 
 
+def carrier_market_share(flights: DataFrame) -> DataFrame:
+    """Each airline's share of the lines out of each origin per year; a NULL key is a group of its own."""
+    per_carrier = flights.groupBy("year", "origin", "unique_carrier").agg(F.count(F.lit(1)).alias("flight_count"))
+    total = F.sum("flight_count").over(Window.partitionBy("year", "origin"))
+    return per_carrier.withColumn("origin_flights", total).withColumn(
+        "share", F.col("flight_count") / F.col("origin_flights")
+    )
+
+
 def airport_traffic_totals(flights: DataFrame) -> DataFrame:
     """Departures, arrivals and movements per airport code (NULL is a code of its own).
 

@@ -28,7 +28,7 @@ from flightlens.plans.common import (
 )
 from flightlens.schema import TYPED_FLIGHT_SCHEMA
 from flightlens.sinks.documents import export_bulk, export_snapshot
-from flightlens.sinks.reports import read_report, write_report_csv
+from flightlens.sinks.reports import one_sorted_partition, read_report, write_report_csv
 from flightlens.sources import lookups
 
 SUMMARY_SCHEMA = "report string, rows bigint, path string"
@@ -199,9 +199,10 @@ def publish_report_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("arrival_delay_by_flight", delays.arrival_delay_by_flight(f)),
         ("departure_delay_by_flight", delays.departure_delay_by_flight(f)),
     ]
+    saved = [(name, one_sorted_partition(report)) for name, report in saved]
     for name in SEASON_NAMES:
         per_dest = seasonal.in_season(f, name).groupBy("dest").agg(F.count(F.lit(1)).alias("flight_count"))
-        saved.append((f"season_destinations_{name}", per_dest.repartition(1).sortWithinPartitions(desc, "dest")))
+        saved.append((f"season_destinations_{name}", one_sorted_partition(per_dest, desc, "dest")))
     run_concurrently(
         (lambda name=name, report=report: write_report_csv(report, f"{out}/reports/{name}")) for name, report in saved
     )

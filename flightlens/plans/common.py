@@ -14,7 +14,7 @@ from pyspark.sql import Column
 
 from flightlens.operators.joins import keep_fresh
 from flightlens.schema import FLIGHT_FIELDS, NUMERIC_FIELDS
-from flightlens.sinks.reports import write_report_csv
+from flightlens.sinks.reports import one_sorted_partition, write_report_csv
 from flightlens.sources import lookups
 from flightlens.sources.flights import read_flight_records, type_flights
 
@@ -126,7 +126,7 @@ def written_report(report: DataFrame, path: str, *order: str | Column) -> DataFr
     spares the sampling pass of a global sort; the sorted rows are kept for
     the caller.
     """
-    done = materialize(report.repartition(1).sortWithinPartitions(*order))
+    done = materialize(one_sorted_partition(report, *order))
     write_report_csv(done, path)
     return done
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.operators import disruptions
-from flightlens.plans.common import carriers, flights, with_flights
+from flightlens.plans.common import carriers, flights, run_dir, with_flights, written_report
 
 
 def disruption_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,16 +15,17 @@ def disruption_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def disruptions_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Disrupted flights per flag combination and month, sorted by month."""
+    """Disrupted flights per flag combination and month; a headed CSV sorted by month."""
     rep = disruptions.disruptions_by_month(flights(spark, tables_dir))
-    return rep.orderBy(F.col("month").asc_nulls_last(), "diverted", "cancelled")
+    path = f"{run_dir(spark, 'disruptions_by_month')}/report"
+    return written_report(rep, path, F.col("month").asc_nulls_last(), "diverted", "cancelled")
 
 
 def cancellations_by_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cancelled flights per flight number, sorted by flight number as text."""
-    return disruptions.cancellations_by_flight(flights(spark, tables_dir)).orderBy(
-        F.col("flight_num").asc_nulls_last()
-    )
+    """Cancelled flights per flight number; a headed CSV sorted by flight number as text."""
+    rep = disruptions.cancellations_by_flight(flights(spark, tables_dir))
+    path = f"{run_dir(spark, 'cancellations_by_flight')}/report"
+    return written_report(rep, path, F.col("flight_num").asc_nulls_last())
 
 
 def diversions_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,8 +53,10 @@ def route_weekday_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def disruption_total_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Disruption totals as documents with stable ids."""
-    return _export(spark, documents.disruption_total_docs(flights(spark, tables_dir)), "disruption_totals")
+    """Disruption totals as a snapshot index with stable ids, so a rerun replaces its documents."""
+    docs = materialize(documents.disruption_total_docs(flights(spark, tables_dir)))
+    export_snapshot(docs, "disruption_totals", export_dir(spark, "disruption_totals"), "id")
+    return docs
 
 
 def disruption_month_docs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ def ingest_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_flights_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type every non-header line with fields bound by position 0-28, never by name; publish it."""
-    typed = type_flights(bind_by_position(raw_flights(spark, tables_dir)))
+    delivered = spark.read.parquet(table_path(tables_dir, "flight_records"))  # the file's own columns, in its order
+    typed = type_flights(bind_by_position(delivered))
     publish(typed, table_dir(spark, "flights_positional"))
     return _typed_table(spark, "flights_positional")
 

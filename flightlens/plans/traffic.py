@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.operators import traffic
-from flightlens.plans.common import flights, plane_rows, run_dir, with_flights, written_report
+from flightlens.plans.common import flights, materialize, plane_rows, run_dir, with_flights, written_report
 from flightlens.sources.lookups import latest_planes
 
 
@@ -75,6 +75,26 @@ def route_distance_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def route_distance_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total distance per directed route for each year, day of month and weekday; one headed CSV per period."""
+    f = materialize(flights(spark, tables_dir).groupBy("year", "day_of_month", "day_of_week", "origin", "dest").agg(
+        F.sum(F.col("distance").cast("long")).alias("distance")
+    ))
+    reports = []
+    for period in ("year", "day_of_month", "day_of_week"):
+        order = [F.col(c).asc_nulls_last() for c in (period, "origin", "dest")]
+        report = traffic.route_distance(f, period)
+        report = _report(spark, f"route_distance_by_{period}", report, F.col("total_distance").desc_nulls_last(), *order)
+        columns = [F.lit(period).alias("period"), F.col(period).alias("value"), "origin", "dest", "total_distance"]
+        reports.append(report.select(*columns))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
+def carrier_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which airlines dominate which airports: share of the flights out of each origin per year."""
+    return traffic.carrier_market_share(flights(spark, tables_dir))
+
+
 def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled departures and arrivals per clock hour."""
     return traffic.hourly_traffic(flights(spark, tables_dir)).orderBy("direction", "hour")
@@ -163,6 +183,19 @@ BUSIEST_ROUTE_PER_MONTH_SQL = with_flights(
     """
 )
 
+ROUTE_DISTANCE_BY_PERIOD_SQL = with_flights(
+    " UNION ALL ".join(
+        f"SELECT '{p}' AS period, {p} AS value, origin, dest, CAST(sum(distance) AS BIGINT) AS total_distance "
+        f"FROM f GROUP BY {p}, origin, dest"
+        for p in ("year", "day_of_month", "day_of_week")
+    )
+)
+CARRIER_MARKET_SHARE_SQL = with_flights(
+    """SELECT *, flight_count / origin_flights AS share FROM (
+    SELECT year, origin, unique_carrier, count(*) AS flight_count,
+           CAST(sum(count(*)) OVER (PARTITION BY year, origin) AS BIGINT) AS origin_flights
+    FROM f GROUP BY year, origin, unique_carrier)"""
+)
 ROUTE_YEAR_GROWTH_SQL = with_flights(
     """
     SELECT c.origin, c.dest, c.year, c.flight_count, coalesce(p.flight_count, 0) AS prev_count,

@@ -12,7 +12,7 @@ where a numeric column does not parse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,12 +26,19 @@ CSV_OPTIONS = {
 }
 
 
+def one_sorted_partition(report: DataFrame, *order: str | Column) -> DataFrame:
+    """The finished rows of an aggregate in one partition, sorted.
+
+    The exchange before it lets the aggregate itself run in parallel.
+    """
+    return report.repartition(1).sortWithinPartitions(*(order or report.columns))
+
+
 def write_report_csv(report: DataFrame, path: str, single_file: bool = True) -> None:
     """Write ``report`` (already sorted) as a headed CSV; fails if ``path`` exists.
 
-    With ``single_file`` the sorted partitions are concatenated by one task
-    (``coalesce(1)`` keeps their order), as report consumers expect one
-    file; reports are aggregates, so this task sees grouped rows only.
+    With ``single_file`` the report must come in one sorted partition or none
+    (see ``one_sorted_partition``), as report consumers expect one file.
     """
     out = report.coalesce(1) if single_file else report
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)

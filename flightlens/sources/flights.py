@@ -11,6 +11,7 @@ test), and filters on typed columns are evaluated right after the scan.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,15 +84,19 @@ def _csv_lineage(df: DataFrame) -> DataFrame:
 
 
 def read_flights_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    """Raw lines of headed on-time CSV files, fields bound by header name.
+    """Raw lines of headed on-time CSV files, each path's fields bound by its own header.
+
+    If a path is a folder, its files must share one header; Spark refuses a
+    file whose header differs.
 
     Every field is read as text (no inference), so typing stays with
     ``type_flights``.  Header lines repeated inside a file stay in the
     result and are dropped by ``type_flights``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(paths)
-    return bind_by_header(_csv_lineage(df))
+    options = {"header": True, "inferSchema": False, "escape": '"', "enforceSchema": False, "multiLine": True}
+    each = [bind_by_header(_csv_lineage(spark.read.options(**options).csv(path))) for path in paths]
+    return reduce(DataFrame.unionByName, each)
 
 
 def read_flights_csv_positional(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
