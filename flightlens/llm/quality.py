@@ -29,7 +29,7 @@ BUCKETS = 1 << 17
 GRAM = 4  # bytes per character n-gram
 DIMENSIONS, EPOCHS, RATE = 12, 6, 2.0
 # Labelled documents that the model is fitted on, per label.
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 1000
 GOOD_FROM = 0.7
 
 

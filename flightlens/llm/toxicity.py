@@ -39,7 +39,7 @@ LOOKS = 4
 # A word tells something about the label from so many documents and standard errors on.
 LEAST_DOCUMENTS, CLEARLY, MOST_WORDS = 5, 5.0, 500
 # Labelled documents that the chain is fitted on, per label.
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 1000
 TOXIC_FROM = 0.5
 
 # Words here are runs of letters and digits, so "Moron!" and "moron" are one.
