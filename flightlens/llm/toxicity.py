@@ -37,7 +37,7 @@ BUCKETS = 1 << 18
 FOLDS, NEWTON_STEPS, RIDGE = 4, 12, 0.05
 LOOKS = 4
 # A word tells something about the label from so many documents and standard errors on.
-LEAST_DOCUMENTS, CLEARLY, MOST_WORDS = 5, 5.0, 500
+LEAST_DOCUMENTS, CLEARLY, MOST_WORDS = 5, 7.0, 500
 # Labelled documents that the chain is fitted on, per label.
 SAMPLE_PER_CLASS = 1000
 TOXIC_FROM = 0.5
