@@ -33,6 +33,17 @@ def unpack_numbers(packed: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), kind)
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending 64-bit keys as their differences, all lowest bytes first, so that leading zeros compress away."""
+    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+
+
 def ask_corpus(
     docs: DataFrame,
     keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
@@ -60,13 +71,13 @@ def ask_corpus(
             {
                 "block": pa.array([table["block"][0].as_py()] * len(spans), pa.int64()),
                 "owner": pa.array(owners[cuts], pa.int64()),
-                "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+                "keys": pa.array([pack_keys(keys[a:b]) for a, b in spans], pa.binary()),
                 "numbers": pa.array([pack_numbers(numbers[a:b].astype(np.int64)) for a, b in spans], pa.binary()),
             }
         )
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
+        keys = [unpack_keys(x.as_py()) for x in table["keys"]]
         numbers = np.concatenate([unpack_numbers(x.as_py(), "<i8") for x in table["numbers"]])
         every = np.concatenate(keys)
         order = np.argsort(every, kind="stable")

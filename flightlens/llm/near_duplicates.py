@@ -37,6 +37,9 @@ WORDS = 5
 PERCENT = 75
 # The suffix filter notes for each of 256 ranges of hash values whether a set has an odd number of shingles in it.
 MARKS = ["marks_0", "marks_1", "marks_2", "marks_3"]
+# Documents are counted by the first 48 bits of a shingle's hash.  Shingles that agree there count together, as more
+# frequent ones; that keeps the order the same in all sets and never marks a shared shingle as one document's own.
+COUNTED_BITS = np.uint64(~0xFFFF & (1 << 64) - 1)
 ENTRY = ["set_key", "size", "place", "alone", *MARKS]
 
 
@@ -74,11 +77,11 @@ def described_sets(docs: DataFrame) -> DataFrame:
     """
 
     def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(shingle_sets(table["text"])[0], return_counts=True)
+        return np.unique(shingle_sets(table["text"])[0] & COUNTED_BITS, return_counts=True)
 
     def describe(table: pa.Table, documents_with: np.ndarray) -> pa.Table:
         shingles, firsts = shingle_sets(table["text"])
-        frequency = documents_with[np.searchsorted(np.unique(shingles), shingles)]
+        frequency = documents_with[np.unique(shingles & COUNTED_BITS, return_inverse=True)[1]]
         sizes = np.diff(firsts)
         row = np.repeat(np.arange(len(sizes)), sizes)
         order = np.lexsort((shingles, frequency, row))
