@@ -12,6 +12,10 @@ SPACE_RUN = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+# Spark's setting to remove a query's shuffle files when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
@@ -24,10 +28,18 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder on the shared storage and read it back.
 
     Later steps then read the finished rows, a few columns at a time, and a
-    lost executor costs no more than the step that was running.
+    lost executor costs no more than the step that was running.  The shuffle
+    files of the step are freed at once, so a job of many steps needs the disk
+    of one.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
