@@ -233,7 +233,10 @@ def similar_classes(sets: DataFrame) -> DataFrame:
 
     # Every list is now searched for pairs of different classes: its sets outside the first set's class, with all.
     outside = lists.where("own_class <> x_class").select("shingle", F.col("own").alias("out"), F.col("own_class").alias("out_class"))
-    rest = lists.join(outside, "shingle").where((F.col("own_class") != F.col("out_class")) & _can_match("own", "out"))
+    once = (F.col("own_class") == F.col("x_class")) | (F.col("own.set_key") < F.col("out.set_key"))  # not both ways
+    rest = lists.join(outside, "shingle").where(
+        (F.col("own_class") != F.col("out_class")) & once & _can_match("own", "out")
+    )
     more = saved(verified(rest.select(*pair("own.set_key", "out.set_key")).distinct(), sets), "near_duplicates")
     return classes(links.union(more))
 
