@@ -24,14 +24,13 @@ def split_documents(df: DataFrame, required: list[str]) -> tuple[DataFrame, Data
     return df.where(ok), df.where(~ok)
 
 
-def route_period_docs(flights: DataFrame, airports: DataFrame, period: str, field: str) -> DataFrame:
-    """Route traffic per period as map documents with both airports' coordinates.
+def route_period_docs(counts: DataFrame, airports: DataFrame, period: str, field: str) -> DataFrame:
+    """Route counts per period as map documents with both airports' coordinates.
 
     Groups with a NULL period are rejected; groups whose origin or dest has
     no valid airport drop out (see ``route_period_unmapped``).
     """
-    counts = traffic.route_counts(flights, period).where(F.col(period).isNotNull())
-    mapped = with_route_coordinates(counts, airports)
+    mapped = with_route_coordinates(counts.where(F.col(period).isNotNull()), airports)
     return mapped.select(
         F.col("flight_count").alias("count"),
         F.col(period).alias(field),
@@ -42,18 +41,17 @@ def route_period_docs(flights: DataFrame, airports: DataFrame, period: str, fiel
     )
 
 
-def route_period_unmapped(flights: DataFrame, airports: DataFrame, period: str) -> DataFrame:
+def route_period_unmapped(counts: DataFrame, airports: DataFrame, period: str) -> DataFrame:
     """Route-period groups left out of the map documents because an end airport is unknown."""
-    counts = traffic.route_counts(flights, period).where(F.col(period).isNotNull())
-    return unmapped_routes(counts, airports).select(period, "origin", "dest", "missing", "flight_count")
+    return unmapped_routes(counts.where(F.col(period).isNotNull()), airports).select(period, "origin", "dest", "missing", "flight_count")
 
 
 def route_month_docs(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    return route_period_docs(flights, airports, "month", "month")
+    return route_period_docs(traffic.route_counts(flights, "month"), airports, "month", "month")
 
 
 def route_weekday_docs(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    return route_period_docs(flights, airports, "day_of_week", "day")
+    return route_period_docs(traffic.route_counts(flights, "day_of_week"), airports, "day_of_week", "day")
 
 
 def disruption_total_docs(flights: DataFrame) -> DataFrame:

@@ -35,10 +35,10 @@ CANCELLATION_SLOTS = ["month", "day_of_week", "dep_hour", "arr_hour"]
 
 
 def _one_hot(columns: list[str], numeric_slots: list[str]) -> list:
-    """Indexers and a one-hot encoder for code columns and small-integer slot columns."""
+    """One indexer for all code columns, and a one-hot encoder for them and small-integer slot columns."""
+    indexed = [f"{c}_ix" for c in columns]
     stages = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in columns
+        StringIndexer(inputCols=columns, outputCols=indexed, handleInvalid="keep", stringOrderType="frequencyDesc")
     ]
     encoded = columns + numeric_slots
     stages.append(

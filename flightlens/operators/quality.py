@@ -9,6 +9,8 @@ from flightlens.functions.parsing import not_header_line, whole_number
 from flightlens.schema import NUMERIC_FIELDS
 
 MISSING_MARKER = "NA"
+# Tasks that one month's lines can be spread over.
+MONTH_PARTS = 256
 
 
 def dedup_lines(typed: DataFrame) -> DataFrame:
@@ -20,6 +22,18 @@ def dedup_lines(typed: DataFrame) -> DataFrame:
     return typed.dropDuplicates(["src_file", "src_line"])
 
 
+def dedup_lines_by_month(typed: DataFrame, parts: int = MONTH_PARTS) -> DataFrame:
+    """``dedup_lines`` for a table partitioned by year and month, with a single shuffle of the lines.
+
+    Copies of a line are identical, so they share its year, month and part;
+    the same shuffle that brings copies together also gathers each month into
+    at most ``parts`` tasks for the write.
+    """
+    keys = ["year", "month", "_part"]
+    dealt = typed.withColumn("_part", F.pmod(F.xxhash64("src_file", "src_line"), F.lit(parts))).repartition(*keys)
+    return dealt.dropDuplicates(["src_file", "src_line", *keys]).drop("_part")
+
+
 def field_errors(raw: DataFrame, fields: list[str] = NUMERIC_FIELDS) -> DataFrame:
     """(src_file, src_line, field, value) for every numeric field that is bad.
 

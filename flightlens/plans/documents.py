@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.operators import delays, documents
+from flightlens.operators import delays, documents, traffic
 from flightlens.plans.common import SEASON_SQL, airports, flights, materialize, run_dir, shared_root, with_flights
 from flightlens.sinks.documents import export_bulk, export_bulk_by, export_snapshot
 
@@ -27,10 +27,13 @@ def _export(spark: SparkSession, docs: DataFrame, index: str) -> DataFrame:
 
 
 def _route_docs(spark: SparkSession, tables_dir: str, period: str, field: str, index: str) -> DataFrame:
-    """Map documents for one period, exported; the groups left off the map are written beside the export."""
-    f, a = flights(spark, tables_dir), airports(spark, tables_dir)
-    docs = _export(spark, documents.route_period_docs(f, a, period, field), index)
-    skipped = documents.route_period_unmapped(f, a, period)
+    """Map documents for one period, exported; the groups left off the map are written beside the export.
+
+    Flights are counted once, and both parts are taken from the kept counts.
+    """
+    counts, a = materialize(traffic.route_counts(flights(spark, tables_dir), period)), airports(spark, tables_dir)
+    docs = _export(spark, documents.route_period_docs(counts, a, period, field), index)
+    skipped = documents.route_period_unmapped(counts, a, period)
     skipped.write.parquet(f"{run_dir(spark, index)}/unmapped_routes")
     return docs
 

@@ -11,8 +11,9 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.functions.parsing import not_header_line
 from flightlens.operators.landing import landing_lag
-from flightlens.operators.quality import dedup_lines, field_errors
+from flightlens.operators.quality import dedup_lines_by_month, field_errors
 from flightlens.plans.common import (
     airport_rows,
     plane_rows,
@@ -26,7 +27,6 @@ from flightlens.schema import FLIGHT_FIELDS, LINEAGE_FIELDS, TYPED_FLIGHT_SCHEMA
 from flightlens.sinks.tables import publish, read_current
 from flightlens.sources import lookups
 from flightlens.sources.flights import bind_by_header, bind_by_position, type_flights
-from flightlens.functions.parsing import not_header_line
 
 TYPED_COLUMNS = FLIGHT_FIELDS + LINEAGE_FIELDS
 
@@ -62,16 +62,12 @@ def flight_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed table with each delivered line (src_file, src_line) once; publishes it.
 
     Also writes how many repeated lines were removed, as a one-line JSON
-    record beside the run.
+    record beside the run; counting the delivered lines reads one of their columns.
     """
     raw = raw_flights(spark, tables_dir)
-    unique = dedup_lines(type_flights(raw))
-    publish(
-        unique.hint("rebalance", "year", "month"), table_dir(spark, "flights_dedup"), partition_by=["year", "month"]
-    )
+    publish(dedup_lines_by_month(type_flights(raw)), table_dir(spark, "flights_dedup"), partition_by=["year", "month"])
     result = _typed_table(spark, "flights_dedup")
-    lines = raw.where(not_header_line("year")).count()
-    kept = result.count()
+    lines, kept = raw.where(not_header_line("year")).count(), result.count()
     stats = json.dumps({"lines": lines, "unique_lines": kept, "repeats_removed": lines - kept})
     spark.createDataFrame([(stats,)], "value string").coalesce(1).write.text(
         f"{run_dir(spark, 'flight_line_dedup')}/stats"

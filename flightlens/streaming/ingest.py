@@ -4,7 +4,7 @@ Every micro-batch is typed, deduplicated on (src_file, src_line), and
 anti-joined with the rows already in the table for the same delivery
 files; only new lines are appended.  The table is partitioned by
 ``src_file``, so the anti-join reads just the partitions of the files in the
-batch (their names are a short list taken from the batch).  Because the
+batch (a short list, since a batch takes at most ``MAX_FILES`` landed files).  Because the
 check runs against the table itself, a batch replayed after a failure, or
 a copy of a line delivered again months later, adds nothing.
 """
@@ -21,6 +21,8 @@ from flightlens.sources.flights import type_flights
 from flightlens.streaming.source import landed_lines
 
 TYPED_COLUMNS = FLIGHT_FIELDS + LINEAGE_FIELDS
+# Landed files in one micro-batch; a first run over a backlog takes several batches.
+MAX_FILES = 1000
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -64,7 +66,7 @@ def start_ingest(
     landing_dir: str,
     table_path: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:

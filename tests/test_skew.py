@@ -4,7 +4,7 @@ import contextlib
 import io
 
 from flightlens.operators import traffic
-from flightlens.operators.quality import dedup_lines
+from flightlens.operators.quality import dedup_lines, dedup_lines_by_month
 from flightlens.sources.flights import type_flights
 
 from tests.helpers import raw_lines
@@ -40,3 +40,10 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
     assert unique.where("src_line = 5000").count() == 1
     plan = _plan(unique)
     assert "partial_first" in plan[plan.index("Exchange hashpartitioning"):]
+
+
+def test_lines_are_shuffled_once_for_a_table_by_month(spark):
+    unique = dedup_lines_by_month(_lines(spark).repartition(8))
+    assert unique.count() == 901
+    assert unique.where("src_line = 5000").count() == 1
+    assert _plan(dedup_lines_by_month(type_flights(raw_lines(spark, [{"year": "2005"}])))).count("Exchange") == 1
