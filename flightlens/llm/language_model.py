@@ -15,7 +15,8 @@ filter's rare false hits).
 
 The filter is the only thing that is broadcast, and at most MOST_BYTES large.
 Each part of it keeps all its n-grams while they fit; in a corpus with more of
-them, the lowest levels are left out, and those n-grams count as unseen.
+them, the lowest levels are left out.  The counts of those n-grams are exact:
+the blocks of documents ask each other for them, as they do for all words.
 """
 
 from __future__ import annotations
@@ -88,9 +89,9 @@ class LogFrequencyFilter:
 
     @classmethod
     def part(cls, ngrams: np.ndarray, counts: np.ndarray, part_bits: int) -> tuple[np.ndarray, int]:
-        """One part's packed bits, at most half of them set, and how many of the lowest levels it leaves out."""
+        """One part's packed bits, at most a quarter of them set, and how many of the lowest levels it leaves out."""
         levels, floor = cls.levels(counts), 0
-        while PROBES * np.maximum(levels - floor, 0).sum() > 0.69 * part_bits:
+        while PROBES * np.maximum(levels - floor, 0).sum() > 0.28 * part_bits:
             floor += 1
         bits = np.zeros(part_bits, dtype=bool)
         for level in range(floor + 1, int(levels.max(initial=0)) + 1):
@@ -99,7 +100,11 @@ class LogFrequencyFilter:
         return np.packbits(bits), floor
 
     def counts(self, ngrams: np.ndarray) -> np.ndarray:
-        """The stored count of each n-gram, rounded down to a power of BASE; 0 if it is not there."""
+        """The stored count of each n-gram, rounded down to a power of BASE; 0 if it never occurred.
+
+        It is -1 if only the corpus can tell: the n-gram's part leaves out
+        levels, and at most the lowest one kept is there, as by a false hit.
+        """
         part = (ngrams >> np.uint64(64 - self.owner_bits)).astype(np.int64) if self.owner_bits else np.zeros(len(ngrams), np.int64)
         level = self.floors[part].copy()
         left = np.arange(len(ngrams))
@@ -110,7 +115,9 @@ class LogFrequencyFilter:
                 there &= (self.bits[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)
             left = left[there]
             level[left] += 1
-        return np.where(level > self.floors[part], np.ceil(BASE ** (level - 1.0) - 1e-9), 0)
+        floor = self.floors[part]
+        stored = np.where(level > floor, np.ceil(BASE ** (level - 1.0) - 1e-9), 0)
+        return np.where((floor > 0) & (level <= floor + 1), -1, stored)
 
 
 def fit_filter(docs: DataFrame) -> LogFrequencyFilter:
@@ -179,14 +186,10 @@ def fit_filter(docs: DataFrame) -> LogFrequencyFilter:
     return model
 
 
-def log_probabilities(tokens: np.ndarray, model: LogFrequencyFilter) -> np.ndarray:
-    """log10 of each token's probability after the one before it."""
-    words, word_at = np.unique(tokens, return_inverse=True)
-    pairs, pair_at = np.unique(pair_hashes(tokens), return_inverse=True)
-    word, pair = model.counts(words)[word_at], model.counts(pairs)[pair_at]
-    single = (word + 1) / (model.tokens + model.words + 1)
-    end = model.counts(np.array([END]))
-    context = np.concatenate([end, word[:-1]]) * BASE  # not below the true count
+def log_probabilities(word: np.ndarray, pair: np.ndarray, end: int, total: int) -> np.ndarray:
+    """log10 of each token's probability after the one before it, from the counts of both and of the end token."""
+    single = (word + 1) / total
+    context = np.concatenate([[end], word[:-1]])
     seen = np.concatenate([[False], pair[:-1] > 0])
     weight = np.where(seen, np.where(context <= RARE, COPIED, SEEN), UNSEEN)
     weight[context == 0] = 0
@@ -208,15 +211,26 @@ def scored(docs: DataFrame) -> DataFrame:
     total = model.tokens + model.words + 1
     shared: Broadcast[LogFrequencyFilter] = docs.sparkSession.sparkContext.broadcast(model)
 
+    def asked(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(keys to ask for, each token's stored pair count, each token's pair)."""
+        pairs, at = np.unique(pair_hashes(tokens), return_inverse=True)
+        stored = shared.value.counts(pairs)
+        return np.unique(np.concatenate([[END], tokens, pairs[stored < 0]])), stored[at], pairs[at]
+
     def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tokens, firsts = token_hashes(table["text"])
         learned = np.repeat(~is_held_out(table["doc_id"]), np.diff(firsts))
-        words, at = np.unique(tokens, return_inverse=True)
-        return words, np.bincount(at, weights=learned, minlength=len(words)).astype(np.int64)
+        keys, stored, pairs = asked(tokens)
+        own = np.concatenate([tokens[learned], pairs[learned & (stored < 0)]])
+        return keys, np.bincount(np.searchsorted(keys, own), minlength=len(keys))
 
     def score(table: pa.Table, counts: np.ndarray) -> pa.Table:
         tokens, firsts = token_hashes(table["text"])
-        count = counts[np.unique(tokens, return_inverse=True)[1]]
+        keys, pair, pairs = asked(tokens)
+        count = counts[np.searchsorted(keys, tokens)]
+        left = pair < 0
+        pair[left] = counts[np.searchsorted(keys, pairs[left])]
+        end = counts[np.searchsorted(keys, END)]
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, firsts[:-1])  # every text has a token
@@ -228,7 +242,7 @@ def scored(docs: DataFrame) -> DataFrame:
                 "n_tokens": np.diff(firsts),
                 "n_known": per_text((count > 0).astype(np.int64)),
                 "base_score": per_text(np.log10((count + 1) / total)),
-                "score": per_text(log_probabilities(tokens, shared.value)),
+                "score": per_text(log_probabilities(count, pair, end, total)),
             }
         )
 

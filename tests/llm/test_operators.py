@@ -178,6 +178,14 @@ def test_language_model(docs, rows):
     assert np.mean([r.score / r.n_tokens for r in found]) > np.mean([r.base_score / r.n_tokens for r in found])
 
 
+def test_full_filter_leaves_no_pair_unseen(docs, monkeypatch):
+    whole = {(r.doc_id, r.n_tokens): r.score for r in language_model.scored(docs).collect()}
+    monkeypatch.setattr(language_model, "MOST_BYTES", 1 << 9)
+    for r in language_model.scored(docs).collect():
+        # Counts of the filter are rounded down by less than BASE, the others are exact.
+        assert -0.001 <= r.score - whole[r.doc_id, r.n_tokens] <= r.n_tokens * math.log10(language_model.BASE)
+
+
 def test_filter_counts_are_never_too_small():
     ngrams = np.arange(1, 2001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     counts = np.arange(1, 2001) % 50 + 1
