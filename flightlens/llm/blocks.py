@@ -11,7 +11,7 @@ document has is sent once per block, so no task sees one row per document.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,32 +50,42 @@ def ask_corpus(
     combine: np.ufunc,
     finish: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: str,
+    told: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``finish(block, answers)`` on every block of (doc_id, text).
 
     ``keys_of(block)`` gives the block's distinct 64-bit keys in ascending
     order and a number for each; the answers are, for the same keys, the
     numbers of all blocks put together with ``combine`` (such as np.add).
+    ``told`` has further keys and numbers to put together with them, as
+    packed by ``pack_keys`` and ``pack_numbers``.
     """
     size = text_bytes(docs)
     owner_bits = max(0, int(size // OWNER_BYTES).bit_length())
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES)).alias("block")
     blocks = docs.select("doc_id", "text", block)
 
-    def ask(table: pa.Table) -> pa.Table:
-        keys, numbers = keys_of(table)
+    def dealt(block: int | None, keys: np.ndarray, numbers: np.ndarray) -> pa.Table:
         owners = (keys >> np.uint64(64 - owner_bits)).astype(np.int64) if owner_bits else np.zeros(len(keys), np.int64)
         cuts = np.flatnonzero(np.diff(owners, prepend=-1))
         spans = list(zip(cuts, [*cuts[1:], len(keys)]))
         return pa.table(
             {
-                "block": pa.array([table["block"][0].as_py()] * len(spans), pa.int64()),
+                "block": pa.array([block] * len(spans), pa.int64()),
                 "owner": pa.array(owners[cuts], pa.int64()),
                 "keys": pa.array([pack_keys(keys[a:b]) for a, b in spans], pa.binary()),
                 "numbers": pa.array([pack_numbers(numbers[a:b].astype(np.int64)) for a, b in spans], pa.binary()),
             }
         )
 
+    def ask(table: pa.Table) -> pa.Table:
+        return dealt(table["block"][0].as_py(), *keys_of(table))
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, numbers in zip(batch["keys"], batch["numbers"]):
+                yield from dealt(None, unpack_keys(keys.as_py()), unpack_numbers(numbers.as_py(), "<i8")).to_batches()
+
     def answer(table: pa.Table) -> pa.Table:
         keys = [unpack_keys(x.as_py()) for x in table["keys"]]
         numbers = np.concatenate([unpack_numbers(x.as_py(), "<i8") for x in table["numbers"]])
@@ -92,13 +102,16 @@ def ask_corpus(
                 "owner": table["owner"],
                 "answers": pa.array([pack_numbers(x) for x in parts], pa.binary()),
             }
-        )
+        ).filter(table["block"].is_valid())  # nobody asked for what was told
 
     def complete(table: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("owner")
         found = [unpack_numbers(x.as_py(), "<i8") for x in answers["answers"]]
         return finish(table, np.concatenate([np.zeros(0, np.int64), *found]))
 
-    asked = blocks.groupBy("block").applyInArrow(ask, "block long, owner long, keys binary, numbers binary")
+    sent = "block long, owner long, keys binary, numbers binary"
+    asked = blocks.groupBy("block").applyInArrow(ask, sent)
+    if told is not None:
+        asked = asked.union(told.select("keys", "numbers").mapInArrow(tell, sent))
     answered = asked.groupBy("owner").applyInArrow(answer, "block long, owner long, answers binary")
     return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(complete, schema)

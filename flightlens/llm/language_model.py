@@ -1,22 +1,23 @@
 """Scoring texts with a language model kept in a log-frequency Bloom filter.
 
 The model is a bigram model over lower-cased words; every text ends with an end
-token, which is also the context of its first word.  Counts of words and word
-pairs are taken over the whole training part of the corpus, rounded down to
-powers of BASE, and stored as levels: an n-gram of level 3 is in the filter as
-(n-gram, 1), (n-gram, 2) and (n-gram, 3).  Probing levels until one is missing
-gives the count back, never too small.
+token, which is also the context of its first word.  Counts are taken over the
+whole training part of the corpus.  Those of word pairs are rounded down to
+powers of BASE and stored as levels: a pair of level 3 is in the filter as
+(pair, 1), (pair, 2) and (pair, 3).  Probing levels until one is missing gives
+the count back, never too small.
 
 A pair's probability mixes its relative frequency with the word's own smoothed
-probability.  The weight depends on the context only: pairs are trusted where
-the text before already followed a rare word as in training, as copied passages
-do, so the probabilities of all next words add up to one at most (but for the
-filter's rare false hits).
+probability (Witten-Bell): a context that had many different followers for its
+count is likely to get a new one, so its pairs are trusted less.  The weight
+depends on the context only, so the probabilities of all next words add up to
+one at most (but for the filter's rare false hits).
 
 The filter is the only thing that is broadcast, and at most MOST_BYTES large.
-Each part of it keeps all its n-grams while they fit; in a corpus with more of
-them, the lowest levels are left out.  The counts of those n-grams are exact:
-the blocks of documents ask each other for them, as they do for all words.
+Each part of it keeps all its pairs while they fit; in a corpus with more of
+them, the lowest levels are left out.  The counts of those pairs are exact: the
+blocks of documents ask each other for them, as they do for all words and for
+the number of different followers that each word had.
 """
 
 from __future__ import annotations
@@ -30,17 +31,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm.blocks import ask_corpus, pack_numbers, unpack_numbers
-from flightlens.llm.tables import documents, text_bytes
+from flightlens.llm.blocks import ask_corpus, pack_keys, pack_numbers, unpack_keys, unpack_numbers
+from flightlens.llm.tables import documents, saved, text_bytes
 from flightlens.llm.words import find_words, mix, slices
 
 BASE = 1.5
 PROBES = 4
 MOST_BYTES = 64 << 20
 LEAST_PART_BITS = 1 << 10
-# Weight of the pair model: after an unseen pair, after a seen one, after a seen one that ends in a rare word.
-UNSEEN, SEEN, COPIED = 0.002, 0.02, 0.9
-RARE = 12
 
 # Documents whose checksum leaves this remainder are held out of the counts.
 PARTS, HELD_OUT = 7, 2
@@ -59,10 +57,19 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.firsts[1:], END), firsts
 
 
+def contexts(tokens: np.ndarray) -> np.ndarray:
+    """The token before each; the first text's first token follows an end token like all others."""
+    return np.concatenate([np.array([END]), tokens[:-1]])
+
+
+def follower_keys(words: np.ndarray) -> np.ndarray:
+    """The key under which the corpus knows how many different tokens followed each word."""
+    return mix(words ^ np.uint64(0x1B873593CC9E2D51))
+
+
 def pair_hashes(tokens: np.ndarray) -> np.ndarray:
-    """Each token with the one before it; the first text's first token follows an end token like all others."""
-    before = np.concatenate([np.array([END]), tokens[:-1]])
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + (tokens ^ np.uint64(0x5851F42D4C957F2D)))
+    """Each token with the one before it."""
+    return mix(contexts(tokens) * np.uint64(0x9E3779B97F4A7C15) + (tokens ^ np.uint64(0x5851F42D4C957F2D)))
 
 
 class LogFrequencyFilter:
@@ -120,23 +127,29 @@ class LogFrequencyFilter:
         return np.where((floor > 0) & (level <= floor + 1), -1, stored)
 
 
-def fit_filter(docs: DataFrame) -> LogFrequencyFilter:
-    """Count words and pairs of all documents that are not held out, and fill the filter part by part."""
+def fit_filter(docs: DataFrame) -> tuple[LogFrequencyFilter, DataFrame]:
+    """Count words and pairs of all documents that are not held out, and fill the filter part by part.
+
+    Also gives (keys, numbers), packed: how many different followers words
+    have among the pairs of each part.
+    """
     size = text_bytes(docs)
     parts = 1 << max(2, int(size >> 23).bit_length())
     part_bits = max(LEAST_PART_BITS, min(8 * MOST_BYTES, 1 << int(5 * size).bit_length()) // parts)
     shift = np.uint64(65 - parts.bit_length())
 
-    def partial(held: list[np.ndarray], pairs: int) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+    def partial(held: list[np.ndarray], before: list[np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
+        keys, at, counts = np.unique(np.concatenate(held), return_index=True, return_counts=True)
+        words = np.concatenate(before)[at] if before else keys[:0]
         owners = (keys >> shift).astype(np.int64)
         cuts = np.flatnonzero(np.diff(owners, prepend=-1))
         spans = list(zip(cuts, [*cuts[1:], len(keys)]))
         yield pa.RecordBatch.from_pydict(
             {
                 "part": pa.array(owners[cuts]),
-                "pairs": pa.array([pairs] * len(spans), pa.int64()),
-                "ngrams": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+                "pairs": pa.array([int(before is not None)] * len(spans), pa.int64()),
+                "ngrams": pa.array([pack_keys(keys[a:b]) for a, b in spans], pa.binary()),
+                "contexts": pa.array([pack_numbers(words[a:b]) for a, b in spans], pa.binary()),
                 "counts": pa.array([pack_numbers(counts[a:b].astype("<u4")) for a, b in spans], pa.binary()),
             }
         )
@@ -148,52 +161,61 @@ def fit_filter(docs: DataFrame) -> LogFrequencyFilter:
                 held.append(token_hashes(piece["text"])[0])
                 n += len(held[-1])
                 if n >= COUNTED_AT_ONCE:
-                    yield from partial(held, 0)
-                    yield from partial([pair_hashes(tokens) for tokens in held], 1)
+                    yield from partial(held)
+                    yield from partial([*map(pair_hashes, held)], [*map(contexts, held)])
                     held, n = [], 0
         if n:
-            yield from partial(held, 0)
-            yield from partial([pair_hashes(tokens) for tokens in held], 1)
+            yield from partial(held)
+            yield from partial([*map(pair_hashes, held)], [*map(contexts, held)])
+
+    def summed(own: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(distinct n-grams, their counts, the place of each one's first entry)."""
+        every = np.concatenate([np.zeros(0, np.uint64), *(unpack_keys(x.as_py()) for x in own["ngrams"])])
+        n = np.concatenate([np.zeros(0, np.uint32), *(unpack_numbers(x.as_py(), "<u4") for x in own["counts"])])
+        ngrams, at, entry = np.unique(every, return_index=True, return_inverse=True)
+        return ngrams, np.bincount(entry, weights=n, minlength=len(ngrams)).astype(np.int64), at
 
     def fill(table: pa.Table) -> pa.Table:
-        ngrams, counts, words, tokens = [], [], 0, 0
-        for pairs in (0, 1):
-            own = table.filter(pa.compute.equal(table["pairs"], pairs))
-            if own.num_rows:
-                every = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in own["ngrams"]])
-                n = np.concatenate([unpack_numbers(x.as_py(), "<u4") for x in own["counts"]])
-                order = np.argsort(every)
-                heads = np.flatnonzero(np.append(True, np.diff(every[order]) != 0))
-                ngrams.append(every[order][heads])
-                counts.append(np.add.reduceat(n[order].astype(np.int64), heads))
-                if not pairs:
-                    words, tokens = len(heads), int(counts[0].sum())
-        bits, floor = LogFrequencyFilter.part(np.concatenate(ngrams), np.concatenate(counts), part_bits)
+        words, word_counts, _ = summed(table.filter(pa.compute.equal(table["pairs"], 0)))
+        own = table.filter(pa.compute.equal(table["pairs"], 1))
+        pairs, pair_counts, at = summed(own)
+        before = np.concatenate([np.zeros(0, np.uint64), *(unpack_numbers(x.as_py(), "<u8") for x in own["contexts"])])[at]
+        keys, followers = np.unique(follower_keys(before), return_counts=True)
+        bits, floor = LogFrequencyFilter.part(pairs, pair_counts, part_bits)
         return pa.table(
-            {"part": table["part"][:1], "bits": [bits.tobytes()], "floor": [floor], "words": [words], "tokens": [tokens]}
+            {
+                "part": table["part"][:1],
+                "bits": [bits.tobytes()],
+                "floor": [floor],
+                "words": [len(words)],
+                "tokens": [int(word_counts.sum())],
+                "keys": [pack_keys(keys)],
+                "numbers": [pack_numbers(followers.astype("<i8"))],
+            }
         )
 
     model = LogFrequencyFilter(part_bits, parts)
     found = (
-        docs.mapInArrow(count, "part long, pairs long, ngrams binary, counts binary")
+        docs.mapInArrow(count, "part long, pairs long, ngrams binary, contexts binary, counts binary")
         .groupBy("part")
-        .applyInArrow(fill, "part long, bits binary, floor long, words long, tokens long")
+        .applyInArrow(fill, "part long, bits binary, floor long, words long, tokens long, keys binary, numbers binary")
     )
-    for row in found.toLocalIterator():
+    found = saved(found, "language_model")
+    for row in found.drop("keys", "numbers").toLocalIterator():
         model.bits[row.part * part_bits // 8 :][: part_bits // 8] = np.frombuffer(row.bits, np.uint8)
         model.floors[row.part] = row.floor
         model.words, model.tokens = model.words + row.words, model.tokens + row.tokens
-    return model
+    return model, found.select("keys", "numbers")
 
 
-def log_probabilities(word: np.ndarray, pair: np.ndarray, end: int, total: int) -> np.ndarray:
-    """log10 of each token's probability after the one before it, from the counts of both and of the end token."""
-    single = (word + 1) / total
-    context = np.concatenate([[end], word[:-1]])
-    seen = np.concatenate([[False], pair[:-1] > 0])
-    weight = np.where(seen, np.where(context <= RARE, COPIED, SEEN), UNSEEN)
-    weight[context == 0] = 0
-    return np.log10(weight * np.minimum(1, pair / np.maximum(context, 1)) + (1 - weight) * single)
+def log_probabilities(word: np.ndarray, pair: np.ndarray, context: np.ndarray, followers: np.ndarray, total: int) -> np.ndarray:
+    """log10 of each token's probability after its context, from the counts of the token, the pair and the context.
+
+    ``followers`` is how many different tokens followed the context.
+    """
+    seen = np.maximum(context + followers, 1)
+    new = np.where(context > 0, followers / seen, 1)
+    return np.log10(np.minimum(pair, context) / seen + new * (word + 1) / total)
 
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -207,7 +229,7 @@ def scored(docs: DataFrame) -> DataFrame:
     has the end token only; a null doc_id is not held out.
     """
     docs = docs.select("doc_id", "text")
-    model = fit_filter(docs)
+    model, followers = fit_filter(docs)
     total = model.tokens + model.words + 1
     shared: Broadcast[LogFrequencyFilter] = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -215,7 +237,8 @@ def scored(docs: DataFrame) -> DataFrame:
         """(keys to ask for, each token's stored pair count, each token's pair)."""
         pairs, at = np.unique(pair_hashes(tokens), return_inverse=True)
         stored = shared.value.counts(pairs)
-        return np.unique(np.concatenate([[END], tokens, pairs[stored < 0]])), stored[at], pairs[at]
+        words = np.unique(np.append(tokens, END))
+        return np.unique(np.concatenate([words, follower_keys(words), pairs[stored < 0]])), stored[at], pairs[at]
 
     def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tokens, firsts = token_hashes(table["text"])
@@ -230,7 +253,8 @@ def scored(docs: DataFrame) -> DataFrame:
         count = counts[np.searchsorted(keys, tokens)]
         left = pair < 0
         pair[left] = counts[np.searchsorted(keys, pairs[left])]
-        end = counts[np.searchsorted(keys, END)]
+        before = contexts(tokens)
+        context, different = (counts[np.searchsorted(keys, x)] for x in (before, follower_keys(before)))
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, firsts[:-1])  # every text has a token
@@ -242,11 +266,11 @@ def scored(docs: DataFrame) -> DataFrame:
                 "n_tokens": np.diff(firsts),
                 "n_known": per_text((count > 0).astype(np.int64)),
                 "base_score": per_text(np.log10((count + 1) / total)),
-                "score": per_text(log_probabilities(count, pair, end, total)),
+                "score": per_text(log_probabilities(count, pair, context, different, total)),
             }
         )
 
-    return ask_corpus(docs, keys_of, np.add, score, SCORES).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return ask_corpus(docs, keys_of, np.add, score, SCORES, followers).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -186,6 +186,25 @@ def test_full_filter_leaves_no_pair_unseen(docs, monkeypatch):
         assert -0.001 <= r.score - whole[r.doc_id, r.n_tokens] <= r.n_tokens * math.log10(language_model.BASE)
 
 
+def test_pairs_weigh_by_the_followers_of_their_context(docs, rows):
+    texts = {(i, t): [None, *(w.lower() for w in words(t)), None] for i, t, _ in rows}
+    learned = [texts[i, t] for i, t, _ in rows if zlib.crc32(str(i).encode()) % 7 != 2]
+    single = collections.Counter(w for ws in learned for w in ws[1:])
+    pairs = collections.Counter(p for ws in learned for p in zip(ws, ws[1:]))
+    followers = collections.Counter(a for a, _ in pairs)
+    total = sum(single.values()) + len(single) + 1
+
+    def plain(a, b):
+        new = followers[a] / (single[a] + followers[a]) if single[a] else 1
+        return math.log10(pairs[a, b] / max(1, single[a] + followers[a]) + new * (single[b] + 1) / total)
+
+    found = {(r.doc_id, r.text): r.score for r in language_model.scored(docs).join(docs.select("doc_id", "text"), "doc_id").collect()}
+    for key, ws in texts.items():
+        wanted = sum(itertools.starmap(plain, zip(ws, ws[1:])))
+        # Stored counts are rounded down by less than BASE.
+        assert -0.001 <= wanted - found[key] <= (len(ws) - 1) * math.log10(language_model.BASE)
+
+
 def test_filter_counts_are_never_too_small():
     ngrams = np.arange(1, 2001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     counts = np.arange(1, 2001) % 50 + 1
