@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from flightlens.llm.words import mix, slices, text_buffer
 
-GRAM, WINDOW = 20, 60
+# Short, so that texts of a line or less keep several hashes and an edit leaves some of them.
+GRAM, WINDOW = 8, 8
 GUARANTEED = GRAM + WINDOW - 1
 
 _ENTRY = np.dtype([("hash", "<u4"), ("gap", "<u2")])

@@ -279,6 +279,13 @@ def test_shared_passages_share_a_hash():
     assert winnowing.likeness(*chosen) > 0
 
 
+def test_short_texts_stay_like_their_edits():
+    texts = [f"{a} {b} went home late" for a, b in itertools.permutations(["early", "birds", "seldom", "river", "stones"], 2)]
+    edited = [t[: len(t) - len(t) // 3] + "0123456789"[: len(t) // 3] for t in texts]
+    _, chosen = winnowing.fingerprints(pa.array(texts + edited))
+    assert all(winnowing.likeness(a, b) > 0 for a, b in zip(chosen, chosen[len(texts) :]))
+
+
 def labelled(spark):
     """Documents with a mark that tells their label (made up for the test)."""
     rows = [(i, text, s) for i, text, s in corpus(3, 400) if i < 400]
