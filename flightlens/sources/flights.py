@@ -94,7 +94,7 @@ def read_flights_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFra
     result and are dropped by ``type_flights``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    options = {"header": True, "inferSchema": False, "escape": '"', "enforceSchema": False, "multiLine": True}
+    options = {"header": True, "inferSchema": False, "escape": '"', "enforceSchema": False}
     each = [bind_by_header(_csv_lineage(spark.read.options(**options).csv(path))) for path in paths]
     return reduce(DataFrame.unionByName, each)
 

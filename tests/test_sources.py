@@ -42,3 +42,16 @@ def test_lookup_csv_last_line_wins_and_doubled_quotes(spark, tmp_path):
     rows = lookups.read_lookup_csv(spark, str(tmp_path / "airports.csv"))
     got = {r["iata"]: (r["airport"], r["lat"]) for r in lookups.airports(rows, order="src_order").collect()}
     assert got == {"AAA": ("New Field", 40.5), "BBB": ('The "Bay", North', 33.75)}
+
+
+def test_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    lines = [_line({"year": "2003", "flight_num": str(i)}) for i in range(2000)]
+    (tmp_path / "otp_200307.csv").write_text("\n".join([",".join(HEADER_NAMES), *lines]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = read_flights_csv(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() > 1
+        assert sorted(int(r.flight_num) for r in found.collect()) == list(range(2000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
