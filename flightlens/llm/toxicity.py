@@ -9,7 +9,12 @@ learns how far to trust them on new text.
 The labels only say whether a document is toxic.  Within toxic documents the
 narrower categories are told by seed words (a document is an insult if it is
 labelled toxic and calls somebody a name), and the chain ends with the label
-itself, so words that no seed lists are learned too.
+label itself, so words that no seed lists are learned too.
+
+Which words tell something is counted over all labelled documents that are not
+held out.  The chain is fitted on a sample of them.  Its models also see the sum
+of the words' log odds by those counts, so a word too rare for the sample still
+weighs in.
 """
 
 from __future__ import annotations
@@ -22,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightlens.llm.tables import documents, labels
-from flightlens.llm.training import held_out, labelled_sample, sigmoid
+from flightlens.llm.tables import documents, labels, saved
+from flightlens.llm.training import held_out, sigmoid
 from flightlens.llm.words import find_words, mix, slices
 
 # Seed words of the narrower categories; "toxic" is the label.
@@ -35,9 +40,11 @@ CATEGORIES = [*SEEDS, "toxic"]
 
 BUCKETS = 1 << 18
 FOLDS, NEWTON_STEPS, RIDGE = 4, 12, 0.05
-LOOKS = 4
+LOOKS, ORDERS = 8, 8
 # A word tells something about the label from so many documents and standard errors on.
-LEAST_DOCUMENTS, CLEARLY, MOST_WORDS = 5, 7.0, 500
+LEAST_DOCUMENTS, CLEARLY = 5, 4.0
+# Words with a weight of their own besides their log odds: those that most documents of the sample have.
+OWN_INPUTS = 500
 # Labelled documents that the chain is fitted on, per label.
 SAMPLE_PER_CLASS = 1000
 TOXIC_FROM = 0.5
@@ -54,42 +61,65 @@ def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys % BUCKETS, np.searchsorted(keys // BUCKETS, np.arange(len(texts) + 1))
 
 
-def unlike(rows: list[np.ndarray]) -> list[int]:
-    """Indexes of documents that are no near copies of an earlier one.
+def counts_by_label(rows: DataFrame) -> np.ndarray:
+    """(2, BUCKETS + 1): documents of each label with each table entry, and all of them, from (label, entries)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((2, BUCKETS + 1), np.int64)
+        for batch in batches:
+            for label, row in zip(batch["label"].to_pylist(), batch["entries"]):
+                found[label, np.frombuffer(row.as_buffer(), np.int32)] += 1
+                found[label, BUCKETS] += 1
+        label, entry = np.nonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (label, entry, found[label, entry])], ["label", "entry", "n"])
+
+    found = rows.select("label", "entries").mapInArrow(count, "label long, entry long, n long")
+    totals = found.groupBy("label", "entry").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((2, BUCKETS + 1), np.int64)
+    counts[totals["label"].to_numpy(), totals["entry"].to_numpy()] = totals["n"].to_numpy()
+    return counts
+
+
+def without_near_copies(rows: DataFrame) -> DataFrame:
+    """The rows of (id, label, entries) with words that are no near copies of one with a smaller id.
 
     Near copies share rare words that then look telling.  Two documents count
-    as near copies if both random orders of one of LOOKS pairs put the same
-    uncommon word first.
+    as near copies if in one of LOOKS looks, each of ORDERS random orders puts
+    the same word of both first.
     """
-    common = np.bincount(np.concatenate([*rows, np.zeros(0, np.int64)]), minlength=BUCKETS) > max(20, len(rows) / 20)
-    seen: set[tuple[int, int, int]] = set()
-    kept = []
-    for i, row in enumerate(rows):
-        rare = row[~common[row]].astype(np.uint64)
-        least = [int(mix(rare + np.uint64(k << 32)).min()) for k in range(2 * LOOKS)] if len(rare) else []
-        firsts = set(zip(range(LOOKS), least[::2], least[1::2]))
-        if not firsts & seen:
-            kept.append(i)
-        seen |= firsts
-    return kept
-
-
-def telling_entries(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The entries whose share of documents differs clearly by label, the MOST_WORDS clearest at most.
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.frombuffer(x.as_buffer(), np.int32) for x in batch["entries"]]
+            ids = batch["id"].filter(pa.array([len(x) > 0 for x in own], pa.bool_()))
+            if len(ids):
+                words = np.concatenate(own).astype(np.uint64)
+                heads = np.cumsum([0, *(len(x) for x in own if len(x))])[:-1]
+                for k in range(LOOKS):
+                    sign = np.full(len(heads), k, np.uint64)
+                    for n in range(k * ORDERS, (k + 1) * ORDERS):
+                        sign = mix(sign + np.minimum.reduceat(mix(words + np.uint64((n + 1) << 32)), heads))
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(sign.view(np.int64))], ["id", "look"])
+
+    looks = rows.select("id", "entries").mapInArrow(look, "id long, look long")
+    firsts = looks.groupBy("look").agg(F.min("id").alias("id")).groupBy("id").count()
+    return rows.join(firsts.where(F.col("count") == LOOKS).select("id"), "id", "left_semi").dropDuplicates(["id"])
+
+
+def telling_entries(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries whose share of documents differs clearly by label, and the log odds of each.
 
     Most words of a corpus are rare; a model could learn the sample by heart
     from them.  The test is the usual one for two proportions.
     """
-    sizes = np.maximum([np.sum(~toxic), np.sum(toxic)], 1)
-    counts = np.zeros((2, BUCKETS))
-    for row, label in zip(rows, toxic.astype(int)):
-        counts[label, row] += 1
+    sizes = np.maximum(counts[:, BUCKETS], 1)
+    counts = counts[:, :BUCKETS]
     pooled = counts.sum(axis=0) / sizes.sum()
     error = np.sqrt(np.maximum(pooled * (1 - pooled), 1e-12) * (1 / sizes).sum())
     apart = np.abs(counts[1] / sizes[1] - counts[0] / sizes[0]) / error
-    apart[counts.sum(axis=0) < LEAST_DOCUMENTS] = 0
-    clearest = np.argsort(-apart, kind="stable")[:MOST_WORDS]
-    return np.sort(clearest[apart[clearest] >= CLEARLY])
+    telling = np.flatnonzero((apart >= CLEARLY) & (counts.sum(axis=0) >= LEAST_DOCUMENTS))
+    shares = (counts[:, telling] + 0.5) / (sizes[:, None] + 1)
+    return telling, np.log(shares[1] / shares[0])
 
 
 def fit_linear(inputs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -104,21 +134,23 @@ def fit_linear(inputs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_chain(rows: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+def fit_chain(rows: list[np.ndarray], wanted: np.ndarray, telling: np.ndarray, odds: np.ndarray) -> np.ndarray:
     """One row per category: a weight per table entry, one per earlier category, the intercept.
 
-    ``wanted`` has a column of 0 and 1 for each category, the label last.
+    ``wanted`` has a column of 0 and 1 for each category, the label last.  The
+    words that most documents of the sample have get inputs of their own; all
+    of them share the sum of their log odds.
     """
-    own = unlike(rows)
-    rows, wanted = [rows[i] for i in own], wanted[own]
-    telling = telling_entries(rows, wanted[:, -1] > 0)
-    inputs = np.array([np.isin(telling, row) for row in rows], float).reshape(len(rows), len(telling))
+    has = np.array([np.isin(telling, row) for row in rows], bool).reshape(len(rows), len(telling))
+    often = np.argsort(-has.sum(axis=0), kind="stable")[:OWN_INPUTS]
+    inputs = np.column_stack([has[:, often], has @ odds])
     folds = np.arange(len(rows)) % FOLDS
     chain = np.zeros((wanted.shape[1], BUCKETS + wanted.shape[1]), np.float32)
     for k, category in enumerate(wanted.T):
         weights = fit_linear(inputs, category)
-        chain[k, telling] = weights[: len(telling)]
-        chain[k, BUCKETS : BUCKETS + k] = weights[len(telling) : -1]
+        chain[k, telling] = weights[len(often)] * odds
+        chain[k, telling[often]] += weights[: len(often)]
+        chain[k, BUCKETS : BUCKETS + k] = weights[len(often) + 1 : -1]
         chain[k, -1] = weights[-1]
         unseen = np.zeros(len(rows))
         for fold in range(FOLDS):
@@ -129,27 +161,28 @@ def fit_chain(rows: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity(docs: DataFrame, known: DataFrame) -> np.ndarray:
-    """Train the chain on up to SAMPLE_PER_CLASS documents of each label."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = [distinct_words(pa.array([" ".join(words)]))[0] for words in SEEDS.values()]
-        for batch in batches:
-            entries, firsts = distinct_words(batch["text"])
-            own = [entries[a:b] for a, b in zip(firsts[:-1], firsts[1:])]
-            named = [[bool(label and np.isin(words, e).any()) for words in seeds] for label, e in zip(batch["label"].to_pylist(), own)]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "wanted": pa.array([[*map(float, n), float(x)] for n, x in zip(named, batch["label"].to_pylist())], pa.list_(pa.float64())),
-                    "entries": pa.array([e.astype(np.int32).tobytes() for e in own], pa.binary()),
-                }
-            )
-
-    sample = labelled_sample(docs, known, "toxic", SAMPLE_PER_CLASS).select("label", "text")
-    rows = sample.mapInArrow(count, "wanted array<double>, entries binary").collect()
-    rows = sorted((bytes(r.entries), r.wanted) for r in rows)  # reruns agree
-    order = np.random.default_rng(5).permutation(len(rows))
-    wanted = np.array([rows[i][1] for i in order]).reshape(len(rows), len(CATEGORIES))
-    return fit_chain([np.frombuffer(rows[i][0], np.int32) for i in order], wanted)
+    """Choose words by all labelled documents and train the chain on up to SAMPLE_PER_CLASS of each label."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                entries, firsts = distinct_words(batch["text"])
+                own = [entries[a:b].astype(np.int32).tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(own, pa.binary())], ["doc_id", "label", "entries"])
+
+    labelled = known.where(F.col("toxic").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.max("toxic").cast("long").alias("label"))
+    texts = docs.select("doc_id", "text").join(labelled, "doc_id").select("doc_id", "label", "text")
+    rows = texts.mapInArrow(read, T.StructType([docs.schema["doc_id"], T.StructField("label", T.LongType()), T.StructField("entries", T.BinaryType())]))
+    rows = saved(rows.select(F.xxhash64("doc_id", "entries").alias("id"), "label", "entries"), "toxicity_words")
+    rows = saved(without_near_copies(rows), "toxicity_unlike")
+    telling, odds = telling_entries(counts_by_label(rows))
+
+    sample = [r for x in (0, 1) for r in rows.where(F.col("label") == x).orderBy("id").limit(SAMPLE_PER_CLASS).collect()]
+    sample.sort(key=lambda r: r.id)  # reruns agree
+    entries = [np.frombuffer(r.entries, np.int32) for r in sample]
+    seeds = [distinct_words(pa.array([" ".join(words)]))[0] for words in SEEDS.values()]
+    wanted = [[*(float(r.label and np.isin(words, e).any()) for words in seeds), float(r.label)] for r, e in zip(sample, entries)]
+    return fit_chain(entries, np.array(wanted).reshape(len(sample), len(CATEGORIES)), telling, odds)
 
 
 def chain_probabilities(texts: pa.Array, chain: np.ndarray) -> np.ndarray:

@@ -302,6 +302,15 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(unseen) > 50 and np.mean([(r.toxic >= 0.5) == bad(r.doc_id) for r in unseen]) > 0.95
 
 
+def test_toxicity_learns_rare_insults(spark):
+    # Made up for the test: 100 invented insults, each in one of a hundred toxic documents.
+    rows = [(i, f"{t} zonk{i // 2 % 100}" if i % 2 else t, s) for i, t, s in corpus(4, 8000) if i < 8000 and i % 5 != 4]
+    known = spark.createDataFrame([(i, i % 2) for i, _, _ in rows], "doc_id long, toxic int")
+    found = toxicity.toxicity(table(spark, rows), known).collect()
+    unseen = [r for r in found if zlib.crc32(str(r.doc_id).encode()) % 4 == 2]
+    assert np.mean([(r.toxic >= 0.5) == r.doc_id % 2 for r in unseen]) > 0.9
+
+
 def test_quality_on_held_out_documents(spark):
     docs, known, bad = labelled(spark)
     noisy = docs.selectExpr("doc_id", "IF(doc_id % 3 = 0, regexp_replace(text, ' ', '%% '), text) AS text", "key")
