@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.tables import text_bytes
@@ -61,9 +61,28 @@ def ask_corpus(
     packed by ``pack_keys`` and ``pack_numbers``.
     """
     size = text_bytes(docs)
+    return ask_blocks(docs.select("doc_id", "text", block_of(size)), size, keys_of, combine, finish, schema, told)
+
+
+def block_of(size: int) -> Column:
+    """The block of a document (doc_id, text) in a corpus of ``size`` bytes of text."""
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES)).alias("block")
+
+
+def ask_blocks(
+    blocks: DataFrame,
+    size: int,
+    keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+    combine: np.ufunc,
+    finish: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: str,
+    told: DataFrame | None = None,
+) -> DataFrame:
+    """As ``ask_corpus``, for rows of any columns that are dealt into blocks already (column ``block``).
+
+    ``size`` is the number of text bytes that the rows stand for.
+    """
     owner_bits = max(0, int(size // OWNER_BYTES).bit_length())
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES)).alias("block")
-    blocks = docs.select("doc_id", "text", block)
 
     def dealt(block: int | None, keys: np.ndarray, numbers: np.ndarray) -> pa.Table:
         owners = (keys >> np.uint64(64 - owner_bits)).astype(np.int64) if owner_bits else np.zeros(len(keys), np.int64)
