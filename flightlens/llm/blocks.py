@@ -74,13 +74,16 @@ def ask_blocks(
     size: int,
     keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
     combine: np.ufunc,
-    finish: Callable[[pa.Table, np.ndarray], pa.Table],
+    finish: Callable[..., pa.Table],
     schema: str,
     told: DataFrame | None = None,
+    least: int | None = None,
 ) -> DataFrame:
     """As ``ask_corpus``, for rows of any columns that are dealt into blocks already (column ``block``).
 
-    ``size`` is the number of text bytes that the rows stand for.
+    ``size`` is the number of text bytes that the rows stand for.  With
+    ``least``, only keys whose number reaches it are answered: ``finish`` then
+    gets (block, those keys in ascending order, their numbers).
     """
     owner_bits = max(0, int(size // OWNER_BYTES).bit_length())
 
@@ -115,22 +118,27 @@ def ask_blocks(
         totals = np.empty(len(every), np.int64)
         totals[order] = np.repeat(combine.reduceat(numbers[order], heads), np.diff(np.append(heads, len(every))))
         parts = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+        if least is not None:
+            keys, parts = [k[p >= least] for k, p in zip(keys, parts)], [p[p >= least] for p in parts]
         return pa.table(
             {
                 "block": table["block"],
                 "owner": table["owner"],
                 "answers": pa.array([pack_numbers(x) for x in parts], pa.binary()),
+                "keys": pa.array([None if least is None else pack_keys(k) for k in keys], pa.binary()),
             }
         ).filter(table["block"].is_valid())  # nobody asked for what was told
 
     def complete(table: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("owner")
-        found = [unpack_numbers(x.as_py(), "<i8") for x in answers["answers"]]
-        return finish(table, np.concatenate([np.zeros(0, np.int64), *found]))
+        found = np.concatenate([np.zeros(0, np.int64), *(unpack_numbers(x.as_py(), "<i8") for x in answers["answers"])])
+        if least is None:
+            return finish(table, found)
+        return finish(table, np.concatenate([np.zeros(0, np.uint64), *(unpack_keys(x.as_py()) for x in answers["keys"])]), found)
 
     sent = "block long, owner long, keys binary, numbers binary"
     asked = blocks.groupBy("block").applyInArrow(ask, sent)
     if told is not None:
         asked = asked.union(told.select("keys", "numbers").mapInArrow(tell, sent))
-    answered = asked.groupBy("owner").applyInArrow(answer, "block long, owner long, answers binary")
+    answered = asked.groupBy("owner").applyInArrow(answer, "block long, owner long, answers binary, keys binary")
     return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(complete, schema)

@@ -15,7 +15,7 @@ Each block learns the sums of all its phrases, and so can rate them by itself.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,13 +42,18 @@ IN_WORD[list(b" \t")] = False
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _and_then(state: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """The state of phrases (see ``joined_key``) after one more word."""
+    state = state * _STEP + key
+    return state ^ (state >> np.uint64(31))
+
+
 def joined_key(parts: list[np.ndarray]) -> np.ndarray:
     """A 64-bit key for each row of several columns of keys, in order."""
-    key = np.full(len(parts[0]), len(parts), np.uint64)
+    state = np.zeros(len(parts[0]), np.uint64)
     for part in parts:
-        key = (key * _STEP) + part
-        key ^= key >> np.uint64(31)
-    return mix(key)
+        state = _and_then(state, part)
+    return mix(state)
 
 
 def _by_word(order: np.ndarray) -> np.ndarray:
@@ -61,19 +66,20 @@ def _by_word(order: np.ndarray) -> np.ndarray:
 def _suffix_order(words: np.ndarray) -> np.ndarray:
     """Places in ascending order of the LONGEST words that start there."""
     rank, length = words.astype(np.int64), 1
-    while length < LONGEST:
+    while True:
         step = min(length, LONGEST - length)
-        later = np.append(rank[step:], np.zeros(step, np.int64))
-        rank, length = np.unique(rank * (rank.max() + 1) + later, return_inverse=True)[1], length + step
-    return np.argsort(rank, kind="stable")
+        key = rank * (rank.max() + 1) + np.append(rank[step:], np.zeros(step, np.int64))
+        length += step
+        if length == LONGEST:
+            return np.argsort(key, kind="stable")
+        rank = np.unique(key, return_inverse=True)[1]
 
 
 @dataclass
 class Phrases:
-    """All phrases of one length in a block, a row each."""
+    """Phrases of one length in a block, a row each."""
 
     words: np.ndarray  # the numbers of their words, one column per word
-    counts: np.ndarray
     left: np.ndarray  # the only word that stands before the phrase; 0 if there are several or it starts a run
     right: np.ndarray
 
@@ -83,19 +89,52 @@ class PhraseIndex:
 
     ``before`` has the word before each place, with the places in the order of
     the words that follow.  ``after`` has the word after each place, in the
-    order of the words that lead there, read backwards.
+    order of the words that lead there, read backwards.  The places of a phrase
+    are a range of rows in either order.
     """
 
     def __init__(self, before: np.ndarray, after: np.ndarray):
         self.before, self.after = before, after
-        self.firsts = np.concatenate([[0], np.cumsum(np.bincount(before, minlength=1))])
-        self.longer = _by_word(after)  # row of a place after adding the next word
+        sizes = np.bincount(before, minlength=1)
+        self.firsts = np.concatenate([[0], np.cumsum(sizes)])
+        self.word = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)  # the word of each row
+        self.longer = _by_word(after)  # the row that a place moves to when the next word is added
 
     @classmethod
     def build(cls, words: np.ndarray) -> PhraseIndex:
         back = words[::-1]
         return cls(words[_suffix_order(words) - 1], back[_suffix_order(back) - 1])
 
+    def _extend(self, phrase: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Add a word to the right of all phrases at once; ``phrase`` has the phrase of each row, or -1.
+
+        Returns the rows where the longer phrases start, their numbers of
+        places, and the phrase that each extends.
+        """
+        going_on = (self.after > 0) & (phrase >= 0)
+        moved = np.full(len(phrase), -1, phrase.dtype)
+        moved[self.longer[going_on]] = phrase[going_on]
+        new = np.ones(len(phrase), dtype=bool)
+        new[1:] = (moved[1:] != moved[:-1]) | (self.word[1:] != self.word[:-1])
+        heads = np.flatnonzero(new)
+        sizes, known = np.diff(np.append(heads, len(phrase))), moved[heads] >= 0
+        return heads[known], sizes[known], moved[heads[known]]
+
+    def _rows_of(self, heads: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The phrase of each row, from the ranges of all phrases."""
+        begin, end = (np.bincount(x, minlength=len(self.word) + 1)[:-1] for x in (heads, heads + sizes))
+        begun = np.cumsum(begin)
+        return np.where(begun > np.cumsum(end), begun - 1, -1).astype(np.int32)
+
+    def counts(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(keys, counts) of all phrases of 2, 3, ... LONGEST words; ``keys`` are those of the words."""
+        phrase, state = self.word - 1, _and_then(np.zeros(len(keys), np.uint64), keys)
+        for _ in range(2, LONGEST + 1):
+            heads, sizes, shorter = self._extend(phrase)
+            state = _and_then(state[shorter], keys[self.word[heads] - 1])
+            yield mix(state), sizes
+            phrase = self._rows_of(heads, sizes)
+
     def _only(self, column: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
         """The word that fills each range of ``column``, or 0 if there are several."""
         bounds = np.stack([start, start + size], axis=1).ravel()
@@ -103,27 +142,33 @@ class PhraseIndex:
         least, most = np.minimum.reduceat(column, bounds)[::2], np.maximum.reduceat(column, bounds)[::2]
         return np.where(least == most, least, 0)
 
-    def phrases(self) -> Iterator[Phrases]:
-        """The phrases of 2, 3, ... LONGEST words, each found by adding a word to the right of a shorter one."""
-        base = len(self.firsts) - 1
-        words = np.arange(1, base)[:, None]
-        start = back = self.firsts[1:-1]
-        size = np.diff(self.firsts)[1:]
+    def phrases(self, chosen: Callable[[np.ndarray], np.ndarray]) -> Iterator[Phrases]:
+        """The chosen phrases of 2, 3, ... LONGEST words, with their neighbours.
+
+        ``chosen`` tells for phrases, given as rows of word numbers, which to
+        take.  Only those are extended.
+        """
+        words = np.arange(1, len(self.firsts) - 1)[:, None]
+        phrase, start, size = self.word - 1, self.firsts[1:-1], np.diff(self.firsts)[1:]
         for _ in range(2, LONGEST + 1):
-            if not len(size):
+            heads, sizes, shorter = self._extend(phrase)
+            if not len(heads):
+                return
+            # In the other direction, the range of a phrase holds those of its extensions, in the order of the added word.
+            order = np.lexsort((self.word[heads], shorter))
+            before = np.cumsum(sizes[order]) - sizes[order]
+            first = np.searchsorted(shorter[order], shorter[order])
+            ended = size - np.bincount(shorter, weights=sizes, minlength=len(size)).astype(np.int64)
+            offset = np.empty(len(order), np.int64)
+            offset[order] = before - before[first]
+            start = start[shorter] + ended[shorter] + offset
+            words = np.column_stack([words[shorter], self.word[heads]])
+            take = chosen(words)
+            words, start, heads, size = words[take], start[take], heads[take], sizes[take]
+            if not len(heads):
                 return
-            offset = np.cumsum(size) - size
-            rows = np.repeat(back - offset, size) + np.arange(size.sum())
-            key = np.repeat(np.arange(len(size)), size) * base + self.after[rows]
-            found, first, count = np.unique(key, return_index=True, return_counts=True)
-            own, word = found // base, found % base
-            smaller = np.cumsum(count) - count - offset[own]
-            start, back = start[own] + smaller, self.longer[rows[first]]
-            going_on = word > 0
-            words = np.column_stack([words[own], word])[going_on]
-            start, back, size = start[going_on], back[going_on], count[going_on]
-            if len(size):
-                yield Phrases(words, size, self._only(self.before, start, size), self._only(self.after, back, size))
+            yield Phrases(words, self._only(self.before, start, size), self._only(self.after, heads, size))
+            phrase = self._rows_of(heads, size)
 
 
 def _language_keys(table: pa.Table) -> np.ndarray:
@@ -208,41 +253,43 @@ class BlockPhrases:
     def __init__(self, table: pa.Table):
         cell = lambda name, kind: unpack_numbers(table[name][0].as_py(), kind)
         self.keys, self.counts, self.language_words = cell("keys", "<u8"), cell("counts", "<i8"), cell("language_words", "<i8")
-        self.found = list(PhraseIndex(cell("before", "<i4"), cell("after", "<i4")).phrases())
-        own = [self.key(p.words) for p in self.found]
-        self.phrase_keys = np.concatenate([np.zeros(0, np.uint64), *own])
-        self.order = np.argsort(self.phrase_keys, kind="stable")
-
-    def key(self, words: np.ndarray) -> np.ndarray:
-        return joined_key([self.keys[column - 1] for column in words.T])
+        self.index = PhraseIndex(cell("before", "<i4"), cell("after", "<i4"))
 
     def asked(self) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.concatenate([np.zeros(0, np.int64), *(p.counts for p in self.found)])
-        return self.phrase_keys[self.order], counts[self.order]
-
-    def total(self, words: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """Occurrences in the whole corpus of phrases that this block has."""
-        if words.shape[1] == 1:
-            return self.counts[words[:, 0] - 1]
-        return sums[np.searchsorted(self.phrase_keys[self.order], self.key(words))]
-
-    def rated(self, sums: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """(words, [a, l, r, n, score]) of the frequent phrases that no longer one replaces, by length."""
-        for phrases in self.found:
-            words, a = phrases.words, self.total(phrases.words, sums)
-            chosen = a >= least
+        """Keys and counts of all its phrases."""
+        keys, counts = map(np.concatenate, zip(*self.index.counts(self.keys)))
+        order = np.argsort(keys)
+        return keys[order], counts[order]
+
+    def rated(self, frequent: np.ndarray, sums: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """(words, [a, l, r, n, score]) of the frequent phrases that no longer one replaces, by length.
+
+        ``frequent`` has the keys of the phrases that are frequent in the whole corpus, ``sums`` their counts.
+        """
+        frequent, sums = np.append(frequent, np.uint64(2**64 - 1)), np.append(sums, 0)
+
+        def total(words: np.ndarray) -> np.ndarray:
+            """Occurrences in the whole corpus; 0 for a rare phrase."""
+            if words.shape[1] == 1:
+                return self.counts[words[:, 0] - 1]
+            keys = joined_key([self.keys[column - 1] for column in words.T])
+            at = np.minimum(np.searchsorted(frequent, keys), len(sums) - 1)
+            return np.where(frequent[at] == keys, sums[at], 0)
+
+        for phrases in self.index.phrases(lambda words: total(words) > 0):
+            words, a = phrases.words, total(phrases.words)
+            alone = np.ones(len(a), dtype=bool)
             if words.shape[1] < LONGEST:
                 # A phrase that always has the same neighbour is only a part of a longer one.
                 for side, longer in ((phrases.left, lambda w, x: [x, w]), (phrases.right, lambda w, x: [w, x])):
-                    some = np.flatnonzero(chosen & (side > 0))
-                    whole = np.column_stack(longer(words[some], side[some]))
-                    chosen[some] = self.total(whole, sums) < a[some]
-            words, a = words[chosen], a[chosen]
+                    some = np.flatnonzero(side > 0)
+                    alone[some] &= total(np.column_stack(longer(words[some], side[some]))) < a[some]
+            words, a = words[alone], a[alone]
             if not len(a):
                 continue
             n, best = self.language_words[words[:, 0] - 1], None
             for cut in range(1, words.shape[1]):
-                l, r = self.total(words[:, :cut], sums), self.total(words[:, cut:], sums)
+                l, r = total(words[:, :cut]), total(words[:, cut:])
                 # Python's whole numbers: the products may pass 64 bits, the scores cannot.
                 score = (1000 * a.astype(object) * n // (l.astype(object) * r)).astype(np.int64)
                 if best is None:
@@ -267,13 +314,13 @@ def phrases(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> DataFr
     size = text_bytes(docs)
     indexes = saved(block_indexes(docs, size, least), "phrases")
 
-    def rate(table: pa.Table, sums: np.ndarray) -> pa.Table:
+    def rate(table: pa.Table, frequent: np.ndarray, sums: np.ndarray) -> pa.Table:
         if not table.num_rows:
             return RATED_SCHEMA.empty_table()
         block = BlockPhrases(table)
         spelled, langs = table["words"][0].as_py(), np.array(table["langs"][0].as_py(), dtype=object)
         out = []
-        for words, numbers in block.rated(sums, least):
+        for words, numbers in block.rated(frequent, sums):
             of = langs[words[:, 0] - 1]
             for lang in set(of):
                 own = np.flatnonzero(of == lang)
@@ -284,7 +331,7 @@ def phrases(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> DataFr
                     out.append((lang, " ".join(spelled[w - 1] for w in words[i]), *(int(x[i]) for x in numbers)))
         return pa.Table.from_pylist([dict(zip(RATED_SCHEMA.names, row)) for row in out], RATED_SCHEMA)
 
-    found = ask_blocks(indexes, size, lambda table: BlockPhrases(table).asked(), np.add, rate, RATED).distinct()
+    found = ask_blocks(indexes, size, lambda table: BlockPhrases(table).asked(), np.add, rate, RATED, least=least).distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
     ranked = found.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -63,11 +63,14 @@ def test_nothing_frequent(spark):
 
 def test_index_finds_runs_and_their_neighbours():
     runs = np.array([0, 1, 2, 3, 0, 1, 2, 4, 0, 5, 1, 2, 4, 0], np.int32)
+    index = phrases.PhraseIndex.build(runs)
     found = {}
-    for level in phrases.PhraseIndex.build(runs).phrases():
-        for words, *rest in zip(level.words.tolist(), level.counts, level.left, level.right):
-            found[tuple(words)] = tuple(map(int, rest))
+    for level in index.phrases(lambda words: np.ones(len(words), bool)):
+        for words, left, right in zip(level.words.tolist(), level.left, level.right):
+            found[tuple(words)] = (int(left), int(right))
     assert found == {
-        (1, 2): (3, 0, 0), (2, 3): (1, 1, 0), (2, 4): (2, 1, 0), (5, 1): (1, 0, 2),
-        (1, 2, 3): (1, 0, 0), (1, 2, 4): (2, 0, 0), (5, 1, 2): (1, 0, 4), (5, 1, 2, 4): (1, 0, 0),
+        (1, 2): (0, 0), (2, 3): (1, 0), (2, 4): (1, 0), (5, 1): (0, 2),
+        (1, 2, 3): (0, 0), (1, 2, 4): (0, 0), (5, 1, 2): (0, 4), (5, 1, 2, 4): (0, 0),
     }
+    counts = [sorted(sizes.tolist()) for _, sizes in index.counts(np.arange(5, dtype=np.uint64))]
+    assert counts == [[1, 1, 2, 3], [1, 1, 2], [1], []]
