@@ -9,6 +9,8 @@ silently.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,28 @@ def route_month_docs(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return route_period_docs(traffic.route_counts(flights, "month"), airports, "month", "month")
 
 
+def route_month_updates(flights: DataFrame, airports: DataFrame, published_at: datetime) -> DataFrame:
+    """Route-month documents whose count differs from that of the lines landed before ``published_at``.
+
+    One pass over the lines counts both states, and only groups that changed
+    meet the airport table.  ``previous_count`` is NULL for a new document; the
+    ``id`` is made of month and route.
+    """
+    before = F.count_if(F.col("landed_at") < F.lit(published_at)).alias("before")
+    counts = flights.groupBy("month", "origin", "dest").agg(F.count(F.lit(1)).alias("count"), before)
+    changed = with_route_coordinates(counts.where("month IS NOT NULL AND before <> count"), airports)
+    return changed.select(
+        F.to_json(F.array(F.col("month").cast("string"), "origin", "dest")).alias("id"),
+        "month",
+        "origin",
+        F.col("dest").alias("destination"),
+        "count",
+        F.nullif("before", F.lit(0)).alias("previous_count"),
+        "origin_coordinates",
+        "destination_coordinates",
+    )
+
+
 def route_weekday_docs(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return route_period_docs(traffic.route_counts(flights, "day_of_week"), airports, "day_of_week", "day")
 

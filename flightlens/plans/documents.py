@@ -7,6 +7,8 @@ version with fixed ids, so a rerun replaces the index.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,19 @@ def route_month_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _route_docs(spark, tables_dir, "month", "month", "route_month")
 
 
+def route_document_updates(
+    spark: SparkSession, tables_dir: str, published_at: datetime = datetime(2008, 12, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """The route-month documents that are new or changed since ``published_at``, with their counts then and now.
+
+    The changed documents are exported with both airports' coordinates and
+    stable ids, so that loading them, once or again, replaces the older ones.
+    """
+    changed = materialize(documents.route_month_updates(flights(spark, tables_dir), airports(spark, tables_dir), published_at))
+    export_snapshot(changed.drop("previous_count"), "route_month", export_dir(spark, "route_month_updates"), "id")
+    return changed.select("month", "origin", "destination", "count", "previous_count")
+
+
 def route_weekday_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route traffic per weekday as map documents with both airports' coordinates.
 
@@ -147,6 +162,14 @@ def _route_docs_sql(period: str, field: str) -> str:
 
 ROUTE_MONTH_DOCS_SQL = _route_docs_sql("month", "month")
 ROUTE_WEEKDAY_DOCS_SQL = _route_docs_sql("day_of_week", "day")
+ROUTE_DOCUMENT_UPDATES_SQL = with_flights(
+    """
+    SELECT month, origin, dest AS destination, count(*) AS count,
+           nullif(count(*) FILTER (landed_at < TIMESTAMPTZ '2008-12-01 00:00:00+00'), 0) AS previous_count
+    FROM f WHERE month IS NOT NULL AND origin IN (SELECT iata FROM a) AND dest IN (SELECT iata FROM a)
+    GROUP BY month, origin, dest HAVING count(*) FILTER (landed_at < TIMESTAMPTZ '2008-12-01 00:00:00+00') <> count(*)
+    """
+)
 DISRUPTION_TOTAL_DOCS_SQL = with_flights(
     """
     SELECT CAST(cancelled + 2 * diverted AS INTEGER) AS id, diverted, cancelled, count(*) AS count

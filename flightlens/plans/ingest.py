@@ -12,6 +12,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.functions.parsing import not_header_line
+from flightlens.operators.deliveries import delivery_audit as audited_deliveries
 from flightlens.operators.landing import landing_lag
 from flightlens.operators.quality import dedup_lines_by_month, field_errors
 from flightlens.plans.common import (
@@ -23,10 +24,10 @@ from flightlens.plans.common import (
     table_path,
     with_flights,
 )
-from flightlens.schema import FLIGHT_FIELDS, LINEAGE_FIELDS, TYPED_FLIGHT_SCHEMA
+from flightlens.schema import FLIGHT_FIELDS, LINEAGE_FIELDS, NUMERIC_FIELDS, TYPED_FLIGHT_SCHEMA
 from flightlens.sinks.tables import publish, read_current
 from flightlens.sources import lookups
-from flightlens.sources.flights import bind_by_header, bind_by_position, type_flights
+from flightlens.sources.flights import bind_by_header, bind_by_position, read_flights, type_flights
 
 TYPED_COLUMNS = FLIGHT_FIELDS + LINEAGE_FIELDS
 
@@ -58,6 +59,28 @@ def ingest_flights_positional(spark: SparkSession, tables_dir: str) -> DataFrame
     return _typed_table(spark, "flights_positional")
 
 
+def ingest_csv_files(
+    spark: SparkSession,
+    flights: str | list[str],
+    airports: str | list[str],
+    carriers: str | list[str],
+    planes: str | list[str],
+    line_breaks: bool = False,
+) -> DataFrame:
+    """Load delivered CSV files, publish the four typed tables and return the flights.
+
+    Each file's fields are bound by its own header.  Set ``line_breaks`` if
+    quoted fields may hold line breaks (see ``read_flights_csv``).
+    """
+    typed = read_flights(spark, flights, line_breaks)
+    publish(typed.hint("rebalance", "year", "month"), table_dir(spark, "flights"), partition_by=["year", "month"])
+    result = _typed_table(spark, "flights").select(*FLIGHT_FIELDS)
+    publish(lookups.read_airports(spark, airports, line_breaks), table_dir(spark, "airports"))
+    publish(lookups.read_carriers(spark, carriers, line_breaks), table_dir(spark, "carriers"))
+    publish(lookups.read_planes(spark, planes, line_breaks), table_dir(spark, "planes"))
+    return result
+
+
 def flight_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed table with each delivered line (src_file, src_line) once; publishes it.
 
@@ -82,6 +105,11 @@ def flight_field_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current(spark, table_dir(spark, "flight_field_errors"))
 
 
+def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: lines, repeats, header and bad lines, gaps, and when it landed."""
+    return audited_deliveries(raw_flights(spark, tables_dir))
+
+
 def landing_lag_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing month, how many lines landed and how long after their flight date."""
     return landing_lag(type_flights(raw_flights(spark, tables_dir)))
@@ -118,6 +146,7 @@ def ingest_planes(spark: SparkSession, tables_dir: str) -> DataFrame:
 _TYPED_SELECT = ", ".join(TYPED_COLUMNS)
 
 INGEST_FLIGHTS_SQL = with_flights(f"SELECT {_TYPED_SELECT} FROM f")
+INGEST_CSV_FILES_SQL = with_flights(f"SELECT {', '.join(FLIGHT_FIELDS)} FROM f")
 INGEST_FLIGHTS_POSITIONAL_SQL = INGEST_FLIGHTS_SQL
 FLIGHT_LINE_DEDUP_SQL = with_flights(
     f"SELECT {_TYPED_SELECT} FROM f QUALIFY row_number() OVER (PARTITION BY src_file, src_line) = 1"
@@ -132,6 +161,21 @@ FLIGHT_FIELD_ERRORS_SQL = with_flights(
     """.format(fields=", ".join(f for f in FLIGHT_FIELDS if f not in (
         "unique_carrier", "flight_num", "tail_num", "origin", "dest", "cancellation_code")))
 )
+DELIVERY_AUDIT_SQL = """
+WITH lines AS (
+  SELECT src_file, src_line, count(*) AS copies, min(landed_at) AS first, max(landed_at) AS last,
+         bool_or(year IS NOT DISTINCT FROM 'Year') AS header, bool_or({bad}) AS bad
+  FROM flight_records GROUP BY src_file, src_line)
+SELECT src_file, count(*) AS lines, CAST(sum(copies) - count(*) AS BIGINT) AS repeated_lines,
+       count(*) FILTER (header) AS header_lines, count(*) FILTER (NOT header AND bad) AS bad_lines,
+       max(src_line) AS last_line,
+       (SELECT count(*) FROM range(2, max(l.src_line) + 1) n WHERE n.range NOT IN
+          (SELECT o.src_line FROM lines o WHERE o.src_file = l.src_file)) AS missing_lines,
+       min(first) AS first_landed_at, max(last) AS last_landed_at
+FROM lines l GROUP BY src_file
+""".format(bad=" OR ".join(
+    f"coalesce({f} <> 'NA' AND (NOT regexp_full_match({f}, ' *[+-]?[0-9]+ *') OR TRY_CAST(trim({f}) AS INTEGER) IS NULL), false)"
+    for f in NUMERIC_FIELDS))
 LANDING_LAG_BY_MONTH_SQL = with_flights(
     """
     SELECT landing_month, count(*) AS lines, count(lag_days) AS dated_lines,

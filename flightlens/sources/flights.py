@@ -10,7 +10,9 @@ test), and filters on typed columns are evaluated right after the scan.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ from flightlens.schema import (
     NUMERIC_FIELDS,
     RAW_FLIGHT_SCHEMA,
 )
+from flightlens.sources.csv_text import csv_options
 
 
 def read_flight_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -83,20 +86,45 @@ def _csv_lineage(df: DataFrame) -> DataFrame:
     return df.withColumn("src_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1))
 
 
-def read_flights_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    """Raw lines of headed on-time CSV files, each path's fields bound by its own header.
+def files_by_header(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under ``paths``, grouped by the names in their first line; empty files are left out.
 
-    If a path is a folder, its files must share one header; Spark refuses a
-    file whose header differs.
-
-    Every field is read as text (no inference), so typing stays with
-    ``type_flights``.  Header lines repeated inside a file stay in the
-    result and are dropped by ``type_flights``.
+    The first line is all that is read of each file, in a short job of its own.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    options = {"header": True, "inferSchema": False, "escape": '"', "enforceSchema": False}
-    each = [bind_by_header(_csv_lineage(spark.read.options(**options).csv(path))) for path in paths]
-    return reduce(DataFrame.unionByName, each)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select("path").collect()
+
+    def header(file: str) -> tuple[str, ...] | None:
+        line = spark.read.text(file).first()
+        return tuple(next(csv.reader([line.value.lstrip("\ufeff")]))) if line else None
+
+    groups: dict[tuple[str, ...], list[str]] = {}
+    files = sorted(row.path for row in listed)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for file, names in zip(files, pool.map(header, files)):
+            if names:
+                groups.setdefault(names, []).append(file)
+    return groups
+
+
+def read_flights_csv(spark: SparkSession, paths: str | Iterable[str], line_breaks: bool = False) -> DataFrame:
+    """Raw lines of headed on-time CSV files, each file's fields bound by its own header.
+
+    ``paths`` are files or folders.  Files with the same header are scanned
+    together.  Every field is read as text (no inference), so typing stays
+    with ``type_flights``.  Header lines repeated inside a file stay in the
+    result and are dropped by ``type_flights``.  With ``line_breaks``, quoted
+    fields may hold line breaks; each file is then read by one task, however
+    large it is.
+    """
+    groups = files_by_header(spark, [paths] if isinstance(paths, str) else list(paths))
+    if not groups:
+        raise ValueError("no CSV file with a header line")
+
+    def scan(names: tuple[str, ...], files: list[str]) -> DataFrame:
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        return bind_by_header(_csv_lineage(spark.read.schema(schema).options(**csv_options(line_breaks)).csv(files)))
+
+    return reduce(DataFrame.unionByName, [scan(names, files) for names, files in groups.items()])
 
 
 def read_flights_csv_positional(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
@@ -111,9 +139,9 @@ def read_flights_csv_positional(spark: SparkSession, paths: str | Iterable[str])
     return bind_by_position(_csv_lineage(df))
 
 
-def read_flights(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def read_flights(spark: SparkSession, paths: str | Iterable[str], line_breaks: bool = False) -> DataFrame:
     """Typed flights from headed on-time CSV files (fields bound by header name)."""
-    return type_flights(read_flights_csv(spark, paths))
+    return type_flights(read_flights_csv(spark, paths, line_breaks))
 
 
 def read_flights_positional(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:

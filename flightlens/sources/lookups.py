@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.parsing import finite_decimal
 from flightlens.schema import AIRPORT_FIELDS, CARRIER_FIELDS, PLANE_FIELDS
+from flightlens.sources.csv_text import csv_options
 
 
 def last_per_key(df: DataFrame, key: str | list[str], order: str, fields: list[str]) -> DataFrame:
@@ -86,7 +87,7 @@ def latest_planes(rows: DataFrame, order: str = "src_line") -> DataFrame:
     return last_per_key(rows, "tailnum", order, fields)
 
 
-def read_lookup_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_lookup_csv(spark: SparkSession, path: str | list[str], line_breaks: bool = False) -> DataFrame:
     """A headed lookup CSV as text, with a ``src_order`` key that follows file order.
 
     Doubled quotes inside quoted fields are unescaped.  ``src_order`` sorts by
@@ -94,7 +95,7 @@ def read_lookup_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     within the split, so "the last line wins" can be applied without a
     global sort: pass ``order="src_order"`` to the functions above.
     """
-    df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    df = spark.read.options(**csv_options(line_breaks)).csv(path)
     order = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -103,18 +104,18 @@ def read_lookup_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return df.withColumn("src_order", order)
 
 
-def read_airports(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_airports(spark: SparkSession, path: str | list[str], line_breaks: bool = False) -> DataFrame:
     """Airports from a headed CSV file: valid coordinates only, the last valid line per code."""
-    return airports(read_lookup_csv(spark, path), order="src_order")
+    return airports(read_lookup_csv(spark, path, line_breaks), order="src_order")
 
 
-def read_carriers(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_carriers(spark: SparkSession, path: str | list[str], line_breaks: bool = False) -> DataFrame:
     """Carriers from a headed CSV file (``Code``/``Description`` or ``code``/``description``), last line per code."""
-    rows = read_lookup_csv(spark, path)
+    rows = read_lookup_csv(spark, path, line_breaks)
     rows = rows.select(*[F.col(c).alias(c.lower()) for c in rows.columns])
     return carriers(rows, order="src_order")
 
 
-def read_planes(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_planes(spark: SparkSession, path: str | list[str], line_breaks: bool = False) -> DataFrame:
     """The aircraft registry from a headed CSV file, as text with whatever columns its header has."""
-    return spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    return spark.read.options(**csv_options(line_breaks)).csv(path)

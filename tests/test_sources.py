@@ -55,3 +55,18 @@ def test_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
         assert sorted(int(r.flight_num) for r in found.collect()) == list(range(2000))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_files_with_different_headers_and_line_breaks(spark, tmp_path):
+    # Made up: fields with line breaks, quotes, commas and blanks; one file has its columns the other way round.
+    codes = ['two\nlines', 'a "b", c', " ABC ", "ñ", "", None]
+    for name, order in (("a.csv", HEADER_NAMES), ("b.csv", HEADER_NAMES[::-1]), ("more/c.csv", HEADER_NAMES)):
+        rows = [{"Year": "2003", "Distance": str(i), "Origin": code} for i, code in enumerate(codes)]
+        quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+        lines = [",".join(order), *(",".join(quoted(r.get(c)) for c in order) for r in rows), ",".join(order)]
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    (tmp_path / "empty.csv").write_text("")
+    found = type_flights(read_flights_csv(spark, str(tmp_path), line_breaks=True)).collect()
+    assert sorted((r.src_file, r.distance, r.year) for r in found) == [(f, i, 2003) for f in ("a.csv", "b.csv", "c.csv") for i in range(6)]
+    assert {(r.distance, r.origin) for r in found} == set(enumerate(codes))
