@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from flightlens.llm.tables import documents, labels
 from flightlens.llm.training import held_out, labelled_sample, sigmoid
-from flightlens.llm.words import find_words, mix, slices, text_buffer
+from flightlens.llm.words import find_words, mix, run_starts, slices, text_buffer
 
 BUCKETS = 1 << 17
 GRAM = 4  # bytes per character n-gram
@@ -51,8 +51,9 @@ def features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     grams = np.zeros(max(0, len(data) - GRAM + 1), np.uint64)
     for k in range(GRAM):
         grams = (grams << np.uint64(8)) | data[k : k + len(grams)]
-    starts = np.minimum(at, len(grams))  # n-grams that run into the next text are few and alike for all
-    grams = (mix(grams) & np.uint64(BUCKETS - 1)).astype(np.int64)
+    inside = run_starts(at, GRAM, len(data))
+    starts = np.concatenate([[0], np.cumsum(inside)])[np.minimum(at, len(grams))]
+    grams = (mix(grams[inside]) & np.uint64(BUCKETS - 1)).astype(np.int64)
     return [(entries, words.firsts), (grams, starts), (np.zeros(len(texts), np.int64), np.arange(len(texts) + 1))]
 
 
