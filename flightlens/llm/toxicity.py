@@ -11,8 +11,8 @@ narrower categories are told by seed words (a document is an insult if it is
 labelled toxic and calls somebody a name), and the chain ends with the label
 label itself, so words that no seed lists are learned too.
 
-Which words tell something is counted over all labelled documents that are not
-held out.  The chain is fitted on a sample of them.  Its models also see the sum
+Which words tell something is counted over up to WORDS_PER_CLASS labelled documents
+of each label, none of them held out.  The chain is fitted on a sample of them.  Its models also see the sum
 of the words' log odds by those counts, so a word too rare for the sample still
 weighs in.
 """
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlens.llm.tables import documents, labels, saved
-from flightlens.llm.training import held_out, sigmoid
+from flightlens.llm.training import held_out, sampled_labels, sigmoid
 from flightlens.llm.words import find_words, mix, slices
 
 # Seed words of the narrower categories; "toxic" is the label.
@@ -45,7 +45,8 @@ LOOKS, ORDERS = 8, 8
 LEAST_DOCUMENTS, CLEARLY = 5, 4.0
 # Words with a weight of their own besides their log odds: those that most documents of the sample have.
 OWN_INPUTS = 500
-# Labelled documents that the chain is fitted on, per label.
+# Labelled documents whose words are counted, and those that the chain is fitted on, per label.
+WORDS_PER_CLASS = 50_000
 SAMPLE_PER_CLASS = 1000
 TOXIC_FROM = 0.5
 
@@ -161,7 +162,7 @@ def fit_chain(rows: list[np.ndarray], wanted: np.ndarray, telling: np.ndarray, o
 
 
 def fit_toxicity(docs: DataFrame, known: DataFrame) -> np.ndarray:
-    """Choose words by all labelled documents and train the chain on up to SAMPLE_PER_CLASS of each label."""
+    """Choose words by up to WORDS_PER_CLASS documents of each label and train the chain on SAMPLE_PER_CLASS."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -170,8 +171,8 @@ def fit_toxicity(docs: DataFrame, known: DataFrame) -> np.ndarray:
                 own = [entries[a:b].astype(np.int32).tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(own, pa.binary())], ["doc_id", "label", "entries"])
 
-    labelled = known.where(F.col("toxic").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.max("toxic").cast("long").alias("label"))
-    texts = docs.select("doc_id", "text").join(labelled, "doc_id").select("doc_id", "label", "text")
+    labelled = sampled_labels(known, "toxic", WORDS_PER_CLASS).select("doc_id", F.col("label").cast("long"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(labelled), "doc_id").select("doc_id", "label", "text")
     rows = texts.mapInArrow(read, T.StructType([docs.schema["doc_id"], T.StructField("label", T.LongType()), T.StructField("entries", T.BinaryType())]))
     rows = saved(rows.select(F.xxhash64("doc_id", "entries").alias("id"), "label", "entries"), "toxicity_words")
     rows = saved(without_near_copies(rows), "toxicity_unlike")
