@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from flightlens.llm.words import IS_WORD, text_buffer
+from flightlens.llm.words import IS_WORD, Words, text_buffer
 
 # Distinct pieces handed to the tokenizer at a time; bounds its temporary objects.
 PIECES_AT_ONCE = 10_000
@@ -61,6 +61,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known = pa.array([], pa.large_string())
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # of the known pieces, by hash
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -78,6 +79,22 @@ class Encoder:
             return None
         return ids[~marks], np.diff(ends, prepend=-1) - 1
 
+    def _hashes(self, pieces: pa.Array) -> np.ndarray:
+        data, at = text_buffer(pieces)
+        return Words(data, at[:-1], at[1:], at).hashes()
+
+    def _find(self, pieces: pa.Array) -> np.ndarray:
+        """Places of pieces among the remembered ones, or -1; equal hashes are checked by the text."""
+        hashes = self._hashes(pieces)
+        at = np.searchsorted(self.hashes, hashes)
+        hit = np.flatnonzero(at < len(self.hashes))
+        hit = hit[self.hashes[at[hit]] == hashes[hit]]
+        found = self.places[at[hit]]
+        same = pc.equal(self.known.take(pa.array(found)), pieces.take(pa.array(hit))).to_numpy(zero_copy_only=False)
+        places = np.full(len(pieces), -1, np.int64)
+        places[hit[same]] = found[same]
+        return places
+
     def _learn(self, pieces: pa.Array) -> np.ndarray:
         """Encode pieces not met before; returns their places among the remembered ones."""
         joinable = pc.match_substring_regex(pieces, _JOINABLE).to_numpy(zero_copy_only=False)
@@ -94,6 +111,10 @@ class Encoder:
         places = np.empty(len(pieces), np.int64)
         places[np.concatenate(order)] = np.arange(len(self.known), len(self.known) + len(pieces))
         some, ids, counts = zip(*new)
+        hashes = self._hashes(pieces)
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes, self.places = (np.insert(old, at, x[order]) for old, x in ((self.hashes, hashes), (self.places, places)))
         self.known = pa.concat_arrays([self.known, *some])
         self.ids = np.concatenate([self.ids, *ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
@@ -112,7 +133,7 @@ class Encoder:
         distinct = pieces.dictionary.cast(pa.large_string())
         if len(self.known) > REMEMBERED:
             self._forget()
-        places = pc.index_in(distinct, self.known).fill_null(-1).to_numpy().astype(np.int64)
+        places = self._find(distinct)
         new = np.flatnonzero(places < 0)
         if len(new):
             places[new] = self._learn(distinct.take(pa.array(new)))
