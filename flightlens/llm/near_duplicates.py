@@ -14,7 +14,7 @@ Jaccard similarity of 0.75 or more.  The join follows prefix filtering:
 
 Thousands of near copies would give millions of pairs that say the same, so the
 join runs in rounds.  First every set is compared with three others of its
-lists at most, then classes that meet in a list by a few of their sets.  At last
+lists at most (its hubs), then classes that meet in a list by a few of their sets.  At last
 each list is searched for pairs that are not yet in one class; none of those is
 left out, so the classes are exact.
 """
@@ -40,6 +40,8 @@ MARKS = ["marks_0", "marks_1", "marks_2", "marks_3"]
 # Documents are counted by the first 48 bits of a shingle's hash.  Shingles that agree there count together, as more
 # frequent ones; that keeps the order the same in all sets and never marks a shared shingle as one document's own.
 COUNTED_BITS = np.uint64(~0xFFFF & (1 << 64) - 1)
+# Sets of its lists that each set is compared with at first.
+HUBS = 3
 ENTRY = ["set_key", "size", "place", "alone", *MARKS]
 
 
@@ -150,24 +152,36 @@ def _can_match(a: str, b: str, first: bool = True) -> Column:
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The (a, b) whose sets are similar."""
+    """The pairs (a, b) of sets, with whether they are similar."""
     side = lambda s: sets.select(F.col("set_key").alias(s), F.struct("n_shingles", "shared").alias(f"{s}_set"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
+            similar = []
             for x, y in zip(batch["a_set"], batch["b_set"]):
                 one, two = (np.frombuffer(s["shared"].as_buffer(), np.uint64) for s in (x, y))
                 both = len(np.intersect1d(one, two, assume_unique=True))
                 union = x["n_shingles"].as_py() + y["n_shingles"].as_py() - both
-                linked.append(100 * both >= PERCENT * union)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                similar.append(100 * both >= PERCENT * union)
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(similar, pa.bool_())], ["a", "b", "similar"])
 
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set").mapInArrow(
-        check, "a long, b long"
+        check, "a long, b long, similar boolean"
     )
 
 
+def star_links(links: DataFrame) -> DataFrame:
+    """Fewer links (a, b) that join the same sets, from the links of each set with its few hubs (own, hub).
+
+    A set keeps the link with its smallest hub, and that hub gets the links
+    with the set's other hubs, which many sets have in common.
+    """
+    hubs = links.groupBy("own").agg(F.array_sort(F.collect_set("hub")).alias("hubs"))
+    first = F.col("hubs")[0]
+    rest = F.transform(F.slice("hubs", 2, HUBS), lambda hub: F.struct(first.alias("a"), hub.alias("b")))
+    return hubs.select(F.inline(F.array_append(rest, F.struct(first.alias("a"), F.col("own").alias("b"))))).distinct()
+
+
 def classes(links: DataFrame) -> DataFrame:
     """(set_key, class): the smallest key that links lead to, for every key in ``links`` (a, b).
 
@@ -215,7 +229,15 @@ def similar_classes(sets: DataFrame) -> DataFrame:
     tried = tried.where((F.col("own.set_key") != F.col("hub.set_key")) & _can_match("own", "hub", first=False))
     hubs = F.array(F.min("hub.set_key"), F.max("hub.set_key"), F.mode("hub.set_key", deterministic=True))
     tried = tried.groupBy("own.set_key").agg(hubs.alias("hubs")).select("set_key", F.explode("hubs").alias("hub"))
-    links = saved(verified(tried.select(*pair("set_key", "hub")).distinct(), sets), "near_duplicates")
+    once = tried.groupBy(*pair("set_key", "hub")).agg(F.min("set_key").alias("own"))  # two hubs may have chosen each other
+    once = once.select(F.col("own").alias("a"), F.when(F.col("own") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("b"))
+    checked = saved(verified(once, sets), "near_duplicates")
+    links = saved(star_links(checked.where("similar").select(F.col("a").alias("own"), F.col("b").alias("hub"))), "near_duplicates")
+    failed = checked.where("NOT similar").select(*pair("a", "b"))
+
+    def new_pairs(found: DataFrame) -> DataFrame:
+        """Each pair is verified once: those that failed before are left out."""
+        return found.distinct().join(failed, ["a", "b"], "left_anti")
 
     # Then classes that meet in a list are compared by two sets of each, as long as that joins any.
     while True:
@@ -226,7 +248,9 @@ def similar_classes(sets: DataFrame) -> DataFrame:
         met = ends.join(others, "shingle").where((F.col("class") < F.col("out_class")) & _can_match("own", "out", first=False))
         both = F.struct("own.set_key", F.col("out.set_key").alias("other"))
         met = met.groupBy("class", "out_class").agg(F.array(F.min(both), F.max(both), F.mode(both, deterministic=True)).alias("pairs"))
-        new = saved(verified(met.select(F.inline("pairs")).select(*pair("set_key", "other")).distinct(), sets), "near_duplicates")
+        checked = saved(verified(new_pairs(met.select(F.inline("pairs")).select(*pair("set_key", "other"))), sets), "near_duplicates")
+        failed = failed.union(checked.where("NOT similar").select("a", "b"))
+        new = checked.where("similar").select("a", "b")
         if new.isEmpty():
             break
         links = links.union(new)
@@ -237,8 +261,8 @@ def similar_classes(sets: DataFrame) -> DataFrame:
     rest = lists.join(outside, "shingle").where(
         (F.col("own_class") != F.col("out_class")) & once & _can_match("own", "out")
     )
-    more = saved(verified(rest.select(*pair("own.set_key", "out.set_key")).distinct(), sets), "near_duplicates")
-    return classes(links.union(more))
+    checked = saved(verified(new_pairs(rest.select(*pair("own.set_key", "out.set_key"))), sets), "near_duplicates")
+    return classes(links.union(checked.where("similar").select("a", "b")))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
