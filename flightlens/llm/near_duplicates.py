@@ -152,7 +152,8 @@ def _can_match(a: str, b: str, first: bool = True) -> Column:
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets, with whether they are similar."""
+    """The pairs (a, b) of sets, with whether they are similar; further columns of numbers are kept."""
+    names = pairs.columns
     side = lambda s: sets.select(F.col("set_key").alias(s), F.struct("n_shingles", "shared").alias(f"{s}_set"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,10 +164,11 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 both = len(np.intersect1d(one, two, assume_unique=True))
                 union = x["n_shingles"].as_py() + y["n_shingles"].as_py() - both
                 similar.append(100 * both >= PERCENT * union)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(similar, pa.bool_())], ["a", "b", "similar"])
+            kept = [batch[name] for name in names]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(similar, pa.bool_())], [*names, "similar"])
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set").mapInArrow(
-        check, "a long, b long, similar boolean"
+    return pairs.join(side("a"), "a").join(side("b"), "b").select(*names, "a_set", "b_set").mapInArrow(
+        check, ", ".join(f"{name} long" for name in names) + ", similar boolean"
     )
 
 
@@ -237,7 +239,7 @@ def similar_classes(sets: DataFrame) -> DataFrame:
 
     def new_pairs(found: DataFrame) -> DataFrame:
         """Each pair is verified once: those that failed before are left out."""
-        return found.distinct().join(failed, ["a", "b"], "left_anti")
+        return found.dropDuplicates(["a", "b"]).join(failed, ["a", "b"], "left_anti")
 
     # Then classes that meet in a list are compared by two sets of each, as long as that joins any.
     while True:
@@ -261,8 +263,10 @@ def similar_classes(sets: DataFrame) -> DataFrame:
     rest = lists.join(outside, "shingle").where(
         (F.col("own_class") != F.col("out_class")) & once & _can_match("own", "out")
     )
-    checked = saved(verified(new_pairs(rest.select(*pair("own.set_key", "out.set_key"))), sets), "near_duplicates")
-    return classes(links.union(checked.where("similar").select("a", "b")))
+    rest = rest.select(*pair("own.set_key", "out.set_key"), F.col("own_class").alias("one"), F.col("out_class").alias("two"))
+    checked = saved(verified(new_pairs(rest), sets), "near_duplicates")
+    # Two large classes may have very many similar pairs; one link between the classes says the same.
+    return classes(links.union(checked.where("similar").select(*pair("one", "two")).distinct()))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
