@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm.tables import documents, saved
-from flightlens.llm.tokens import encoder, tokenizer_file
+from flightlens.llm.tokens import encoder, free_memory, tokenizer_file
 from flightlens.llm.words import slices
 
 SEQUENCE_LENGTH = 2048
@@ -85,6 +85,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 )
                 keys = pa.array(curve_keys(ids, counts))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], keys, pa.array(counts), blobs], names)
+        free_memory()
 
     names = ["doc_id", "curve_key", "n_tokens", "ids"]
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, curve_key long, n_tokens long, ids binary")

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.llm.tables import documents, text_bytes
-from flightlens.llm.tokens import encoder, tokenizer_file
+from flightlens.llm.tokens import encoder, free_memory, tokenizer_file
 from flightlens.llm.words import slices
 from flightlens.plans.common import run_dir
 
@@ -126,6 +126,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
                     file.add(doc_id, np.append(own, np.uint32(end_id)))
         if file.entries:
             yield pa.RecordBatch.from_arrays([pa.array([file.finish()[:-1]], pa.binary())], ["file"])
+        del file
+        free_memory()
 
     rows = docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("tie"))
     order = [F.col("doc_id").asc_nulls_last(), F.col("tie")]

@@ -9,6 +9,7 @@ cut, so the ids are those of the whole text.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from functools import lru_cache
 from itertools import chain
@@ -144,6 +145,14 @@ class Encoder:
         return ids, np.diff(np.concatenate([[0], ends])[np.searchsorted(cuts, at)])
 
 
+def free_memory() -> None:
+    """Give freed memory back to the system; Spark keeps task processes for later tasks, beside new ones."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim is not None:
+        trim(0)
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """The task process's own encoder for a tokenizer file."""
