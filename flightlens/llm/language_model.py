@@ -15,9 +15,10 @@ one at most (but for the filter's rare false hits).
 
 The filter is the only thing that is broadcast, and at most MOST_BYTES large.
 Each part of it keeps all its pairs while they fit; in a corpus with more of
-them, the lowest levels are left out.  The counts of those pairs are exact: the
-blocks of documents ask each other for them, as they do for all words and for
-the number of different followers that each word had.
+them, the lowest levels are left out.  The blocks of documents ask each other
+for the counts of those pairs, as they do for all words and for the number of
+different followers that each word had, and round them alike.  A text's score
+therefore does not depend on how full the filter is.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ from flightlens.llm.words import find_words, mix, slices
 BASE = 1.5
 PROBES = 4
 MOST_BYTES = 64 << 20
-LEAST_PART_BITS = 1 << 10
+LEAST_PART_BITS = 8
 
 # Documents whose checksum leaves this remainder are held out of the counts.
 PARTS, HELD_OUT = 7, 2
@@ -78,7 +79,7 @@ class LogFrequencyFilter:
     def __init__(self, part_bits: int, parts: int):
         self.part_bits, self.owner_bits = part_bits, parts.bit_length() - 1  # both sizes are powers of two
         self.bits = np.zeros(parts * part_bits // 8, np.uint8)
-        self.floors = np.zeros(parts, np.int64)  # levels left out, per part
+        self.floors = np.zeros(parts, np.uint8)  # levels left out, per part
         self.words = self.tokens = 0
 
     @staticmethod
@@ -94,6 +95,11 @@ class LogFrequencyFilter:
     def levels(counts: np.ndarray) -> np.ndarray:
         return 1 + np.floor(np.log(counts) / np.log(BASE) + 1e-9).astype(np.int64)
 
+    @staticmethod
+    def rounded(levels: np.ndarray) -> np.ndarray:
+        """The least count of each level; level 0 is a count of 0."""
+        return np.where(levels > 0, np.ceil(BASE ** (levels - 1.0) - 1e-9), 0)
+
     @classmethod
     def part(cls, ngrams: np.ndarray, counts: np.ndarray, part_bits: int) -> tuple[np.ndarray, int]:
         """One part's packed bits, at most a quarter of them set, and how many of the lowest levels it leaves out."""
@@ -106,14 +112,25 @@ class LogFrequencyFilter:
                 bits[places] = True
         return np.packbits(bits), floor
 
+    def parts_of(self, ngrams: np.ndarray) -> np.ndarray:
+        return (ngrams >> np.uint64(64 - self.owner_bits)).astype(np.int64) if self.owner_bits else np.zeros(len(ngrams), np.int64)
+
+    def left_out(self, ngrams: np.ndarray) -> np.ndarray:
+        """Those of the n-grams whose count only the corpus can tell."""
+        if not self.floors.any():
+            return ngrams[:0]
+        ngrams = np.unique(ngrams[self.floors[self.parts_of(ngrams)] > 0])
+        return ngrams[self.counts(ngrams) < 0]
+
     def counts(self, ngrams: np.ndarray) -> np.ndarray:
         """The stored count of each n-gram, rounded down to a power of BASE; 0 if it never occurred.
 
         It is -1 if only the corpus can tell: the n-gram's part leaves out
         levels, and at most the lowest one kept is there, as by a false hit.
         """
-        part = (ngrams >> np.uint64(64 - self.owner_bits)).astype(np.int64) if self.owner_bits else np.zeros(len(ngrams), np.int64)
-        level = self.floors[part].copy()
+        part = self.parts_of(ngrams)
+        floor = self.floors[part].astype(np.int64)
+        level = floor.copy()
         left = np.arange(len(ngrams))
         while len(left):
             there = np.ones(len(left), dtype=bool)
@@ -122,9 +139,7 @@ class LogFrequencyFilter:
                 there &= (self.bits[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)
             left = left[there]
             level[left] += 1
-        floor = self.floors[part]
-        stored = np.where(level > floor, np.ceil(BASE ** (level - 1.0) - 1e-9), 0)
-        return np.where((floor > 0) & (level <= floor + 1), -1, stored)
+        return np.where((floor > 0) & (level <= floor + 1), -1, self.rounded(level))
 
 
 def fit_filter(docs: DataFrame) -> tuple[LogFrequencyFilter, DataFrame]:
@@ -233,28 +248,35 @@ def scored(docs: DataFrame) -> DataFrame:
     total = model.tokens + model.words + 1
     shared: Broadcast[LogFrequencyFilter] = docs.sparkSession.sparkContext.broadcast(model)
 
-    def asked(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(keys to ask for, each token's stored pair count, each token's pair)."""
-        pairs, at = np.unique(pair_hashes(tokens), return_inverse=True)
-        stored = shared.value.counts(pairs)
-        words = np.unique(np.append(tokens, END))
-        return np.unique(np.concatenate([words, follower_keys(words), pairs[stored < 0]])), stored[at], pairs[at]
-
     def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tokens, firsts = token_hashes(table["text"])
         learned = np.repeat(~is_held_out(table["doc_id"]), np.diff(firsts))
-        keys, stored, pairs = asked(tokens)
-        own = np.concatenate([tokens[learned], pairs[learned & (stored < 0)]])
-        return keys, np.bincount(np.searchsorted(keys, own), minlength=len(keys))
+        pairs = pair_hashes(tokens)
+        unknown = shared.value.left_out(pairs)
+        words, counts = np.unique(np.append(tokens[learned], END), return_counts=True)
+        counts[words == END] -= 1
+        others = np.unique(tokens[~learned])
+        keys = np.unique(np.concatenate([words, others, follower_keys(words), follower_keys(others), unknown]))
+        numbers = np.zeros(len(keys), np.int64)
+        numbers[np.searchsorted(keys, words)] = counts
+        if len(unknown):
+            own = pairs[learned]
+            at = np.minimum(np.searchsorted(unknown, own), len(unknown) - 1)
+            numbers[np.searchsorted(keys, unknown)] += np.bincount(at[unknown[at] == own], minlength=len(unknown))
+        return keys, numbers
 
     def score(table: pa.Table, counts: np.ndarray) -> pa.Table:
         tokens, firsts = token_hashes(table["text"])
-        keys, pair, pairs = asked(tokens)
-        count = counts[np.searchsorted(keys, tokens)]
-        left = pair < 0
-        pair[left] = counts[np.searchsorted(keys, pairs[left])]
-        before = contexts(tokens)
-        context, different = (counts[np.searchsorted(keys, x)] for x in (before, follower_keys(before)))
+        words, word = np.unique(np.append(tokens, END), return_inverse=True)
+        pairs, pair = np.unique(pair_hashes(tokens), return_inverse=True)
+        stored = shared.value.counts(pairs)
+        unknown = stored < 0
+        keys = np.unique(np.concatenate([words, follower_keys(words), pairs[unknown]]))
+        exact = counts[np.searchsorted(keys, pairs[unknown])]
+        stored[unknown] = np.where(exact > 0, LogFrequencyFilter.rounded(LogFrequencyFilter.levels(np.maximum(exact, 1))), 0)
+        known, different = (counts[np.searchsorted(keys, x)] for x in (words, follower_keys(words)))
+        before = np.roll(word, 1)[:-1]  # the end token comes before the first
+        count = known[word[:-1]]
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, firsts[:-1])  # every text has a token
@@ -266,7 +288,7 @@ def scored(docs: DataFrame) -> DataFrame:
                 "n_tokens": np.diff(firsts),
                 "n_known": per_text((count > 0).astype(np.int64)),
                 "base_score": per_text(np.log10((count + 1) / total)),
-                "score": per_text(log_probabilities(count, pair, context, different, total)),
+                "score": per_text(log_probabilities(count, stored[pair], known[before], different[before], total)),
             }
         )
 

@@ -178,12 +178,13 @@ def test_language_model(docs, rows):
     assert np.mean([r.score / r.n_tokens for r in found]) > np.mean([r.base_score / r.n_tokens for r in found])
 
 
-def test_full_filter_leaves_no_pair_unseen(docs, monkeypatch):
+def test_full_filter_gives_the_same_scores(docs, monkeypatch):
     whole = {(r.doc_id, r.n_tokens): r.score for r in language_model.scored(docs).collect()}
     monkeypatch.setattr(language_model, "MOST_BYTES", 1 << 9)
-    for r in language_model.scored(docs).collect():
-        # Counts of the filter are rounded down by less than BASE, the others are exact.
-        assert -0.001 <= r.score - whole[r.doc_id, r.n_tokens] <= r.n_tokens * math.log10(language_model.BASE)
+    found = language_model.scored(docs).collect()
+    changes = np.array([abs(r.score - whole[r.doc_id, r.n_tokens]) / r.n_tokens for r in found])
+    # Only the rare false hits of a filter may differ.
+    assert np.mean(changes < 1e-9) > 0.8 and changes.max() < math.log10(language_model.BASE)
 
 
 def test_pairs_weigh_by_the_followers_of_their_context(docs, rows):
