@@ -84,7 +84,7 @@ def failure_counts(docs: DataFrame, known: DataFrame) -> DataFrame:
     failed = own.union(copied).groupBy(*ids).agg(F.bit_or("bits").alias("bits"), F.sum("rows").alias("rows"))
     marks = known.groupBy("doc_id").agg(*[F.max(F.col(c) == 1).cast("int").alias(c) for c in ("quality", "toxic")])
     marks = marks.where("quality = 1 OR toxic = 1")
-    count = lambda c: F.coalesce(F.sum(F.col("rows") * F.col(c)), F.lit(0))
+    count = lambda c: F.coalesce(F.sum(F.col("rows") * F.col(c)), F.lit(0))
     return failed.join(marks, "doc_id", "left").groupBy("part", "bits").agg(
         F.sum("rows").alias("n"), count("quality").alias("good"), count("toxic").alias("toxic")
     )
@@ -108,7 +108,7 @@ def order_audit(counts: DataFrame) -> DataFrame:
     """
     fails = F.col("bits").bitwiseAND(F.col("own")) != 0
     gone = F.col("bits").bitwiseAND(F.col("before")) != 0
-    total = lambda chosen, what="n": F.sum(F.when(chosen, F.col(what)).otherwise(0))
+    total = lambda chosen, what="n": F.sum(F.when(chosen, F.col(what)).otherwise(0))
     orders = 120 * F.col("n") / F.bit_count("bits")
     return (
         counts.select("*", F.inline(_steps()))

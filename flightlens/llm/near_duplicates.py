@@ -138,7 +138,7 @@ def _can_match(a: str, b: str, first: bool = True) -> Column:
     With ``first``, whether they can be if this is the first shingle that both
     have: nothing before it is shared then, and each similar pair has such a place.
     """
-    field = lambda side, name: F.col(f"{side}.{name}")
+    field = lambda side, name: F.col(f"{side}.{name}")
     both = field(a, "size") + field(b, "size")
     needed = F.ceil(both * PERCENT / (100 + PERCENT))
     left = F.least(field(a, "size") - field(a, "place"), field(b, "size") - field(b, "place"))
@@ -154,7 +154,7 @@ def _can_match(a: str, b: str, first: bool = True) -> Column:
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets, with whether they are similar; further columns of numbers are kept."""
     names = pairs.columns
-    side = lambda s: sets.select(F.col("set_key").alias(s), F.struct("n_shingles", "shared").alias(f"{s}_set"))
+    side = lambda s: sets.select(F.col("set_key").alias(s), F.struct("n_shingles", "shared").alias(f"{s}_set"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -214,7 +214,7 @@ def block_indexes(docs: DataFrame, size: int, least: int) -> DataFrame:
     def build(table: pa.Table, sums: np.ndarray) -> pa.Table:
         block = BlockWords(table)
         asked = block.asked()[0]
-        total = lambda keys: sums[np.searchsorted(asked, keys)]
+        total = lambda keys: sums[np.searchsorted(asked, keys)]
         joined = block.next_to.copy()
         joined[joined] = total(block.pairs[joined]) >= least
         kept = np.append(joined, False) | np.insert(joined, 0, False) if len(block.keys) else np.zeros(0, bool)
@@ -251,7 +251,7 @@ class BlockPhrases:
     """A block's phrases, from its row of ``block_indexes``."""
 
     def __init__(self, table: pa.Table):
-        cell = lambda name, kind: unpack_numbers(table[name][0].as_py(), kind)
+        cell = lambda name, kind: unpack_numbers(table[name][0].as_py(), kind)
         self.keys, self.counts, self.language_words = cell("keys", "<u8"), cell("counts", "<i8"), cell("language_words", "<i8")
         self.index = PhraseIndex(cell("before", "<i4"), cell("after", "<i4"))
 

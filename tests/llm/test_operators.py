@@ -41,7 +41,7 @@ def plain_ids(path, text, end):
 
 
 def same(found, wanted):
-    key = lambda row: tuple((x is None, str(x)) for x in row)
+    key = lambda row: tuple((x is None, str(x)) for x in row)
     assert sorted(map(tuple, found), key=key) == sorted(wanted, key=key)
 
 
@@ -76,7 +76,7 @@ def test_empty_tables(spark):
 
 
 def test_exact_copies(docs, rows):
-    key = lambda t: hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", t or "").encode()).hexdigest()
+    key = lambda t: hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", t or "").encode()).hexdigest()
     groups = collections.defaultdict(list)
     for i, text, _ in rows:
         groups[key(text)].append(i)
@@ -166,12 +166,12 @@ def test_repeated_passages(docs, rows):
 
 
 def test_language_model(docs, rows):
-    held_out = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
+    held_out = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
     texts = [(i, [w.lower() for w in words(t)] + [None]) for i, t, _ in rows]
     counts = collections.Counter(w for i, ws in texts if not held_out(i) for w in ws)
     total = sum(counts.values())
     found = language_model.scored(docs).collect()
-    base = lambda ws: sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in ws)
+    base = lambda ws: sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in ws)
     same([(r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 5)) for r in found],
          [(i, held_out(i), len(ws), sum(counts[w] > 0 for w in ws), total, round(base(ws), 5)) for i, ws in texts])
     assert all(r.score <= 0 for r in found)
@@ -290,7 +290,7 @@ def test_short_texts_stay_like_their_edits():
 def labelled(spark):
     """Documents with a mark that tells their label (made up for the test)."""
     rows = [(i, text, s) for i, text, s in corpus(3, 400) if i < 400]
-    bad = lambda i: i % 3 == 0
+    bad = lambda i: i % 3 == 0
     docs = table(spark, [(i, f"{t} moron {t}" if bad(i) else t, s) for i, t, s in rows])
     known = [(i, int(not bad(i)), int(bad(i))) for i in range(400)] + [(1, None, None), (None, 1, 0)]
     return docs, spark.createDataFrame(known, "doc_id long, quality int, toxic int"), bad
