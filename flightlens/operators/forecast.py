@@ -59,6 +59,6 @@ def forecast_departures(monthly: DataFrame, last_year: int) -> DataFrame:
     total = sum(r.n for r in network)
     season = {r.month: r.n / total for r in network}
     known = sum((F.col(f"m{m}") for m in range(1, 13)), F.lit(0))
-    share = lambda m: (F.col(f"m{m}") + SEASON_WEIGHT * season.get(m, 0.0)) / (known + SEASON_WEIGHT)
+    share = lambda m: (F.col(f"m{m}") + SEASON_WEIGHT * season.get(m, 0.0)) / (known + SEASON_WEIGHT)
     months = F.array(*[F.struct(F.lit(m).alias("month"), (F.col("level") * share(m)).alias("forecast")) for m in range(1, 13)])
     return airports.select("airport", F.inline(months))

@@ -19,8 +19,8 @@ def movements(flights: DataFrame) -> DataFrame:
     time than it leaves arrives the next day.  Lines without a date, a time or
     an airport code take no part on the side that needs it.
     """
-    lines = flights.select(*LINE, "origin", "dest", flight_date().alias("date"), minute_of_day("crs_dep_time").alias("left"),
-                           minute_of_day("crs_arr_time").alias("came"))
+    times = minute_of_day("crs_dep_time").alias("left"), minute_of_day("crs_arr_time").alias("came")
+    lines = flights.select(*LINE, "origin", "dest", flight_date().alias("date"), *times)
     lines = dedup_lines(lines.where("date IS NOT NULL AND left IS NOT NULL"))
     came = moment("date", "came") + F.when(F.col("came") < F.col("left"), DAY).otherwise(0)
     sides = F.array(

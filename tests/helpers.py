@@ -50,7 +50,7 @@ def assert_same_rows(df: DataFrame, cols: list[str], rows: list[tuple], rel: flo
     import math
 
     assert df.columns == cols
-    key = lambda t: tuple((x is None, str(type(x).__name__), str(x)) for x in t)
+    key = lambda t: tuple((x is None, str(type(x).__name__), str(x)) for x in t)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=key)
     want = sorted((tuple(_norm(v) for v in r) for r in rows), key=key)
     assert len(got) == len(want)

@@ -64,7 +64,7 @@ def test_delivered_file_with_gaps_copies_and_headers(spark):
 
 def test_only_changed_documents_are_published(spark):
     later = LANDED.replace(year=2005)
-    line = lambda month, dest, landed: {"year": "2004", "month": month, "origin": "A", "dest": dest, "landed_at": landed}
+    line = lambda month, dest, landed: {"year": "2004", "month": month, "origin": "A", "dest": dest, "landed_at": landed}
     rows = [line("1", "B", LANDED), line("1", "B", later), line("2", "B", LANDED), line("3", "B", later), line("1", "?", later), line("x", "B", later)]
     airports = spark.createDataFrame([("A", 1.5, 2.5), ("B", 3.5, 4.5)], "iata string, lat double, long double")
     found = route_month_updates(type_flights(raw_lines(spark, rows)), airports, LANDED.replace(month=6)).collect()
@@ -127,7 +127,7 @@ def test_shut_hours_form_episodes(spark):
         flight("1400", "A", "B", cancelled="1", day="7"),  # 25 hours later
     ]
     found = load.shut_episodes(load.departure_hours(type_flights(raw_lines(spark, rows))))
-    at = lambda day, hour: dt.datetime(2004, 12, day, hour)
+    at = lambda day, hour: dt.datetime(2004, 12, day, hour)
     assert sorted(tuple(r) for r in found.collect()) == [
         ("A", at(5, 8), at(5, 11), 2, 3, 2),
         ("A", at(5, 13), at(6, 13), 2, 2, 2),

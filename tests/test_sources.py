@@ -62,7 +62,7 @@ def test_files_with_different_headers_and_line_breaks(spark, tmp_path):
     codes = ['two\nlines', 'a "b", c', " ABC ", "ñ", "", None]
     for name, order in (("a.csv", HEADER_NAMES), ("b.csv", HEADER_NAMES[::-1]), ("more/c.csv", HEADER_NAMES)):
         rows = [{"Year": "2003", "Distance": str(i), "Origin": code} for i, code in enumerate(codes)]
-        quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+        quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
         lines = [",".join(order), *(",".join(quoted(r.get(c)) for c in order) for r in rows), ",".join(order)]
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("\n".join(lines) + "\n")

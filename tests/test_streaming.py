@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flightlens.operators import disruptions, traffic
 from flightlens.sources.flights import type_flights
-from flightlens.streaming import aggregates, ingest
+from flightlens.streaming import aggregates, dashboard, ingest, turnarounds
 
 from tests.helpers import raw_lines, sorted_rows
 
@@ -92,3 +92,53 @@ def test_snapshot_table_replay_is_idempotent(spark, tmp_path):
     table.upsert(spark.createDataFrame([("c", 7)], schema), 2)
     got = sorted((tuple(r) for r in table.current(schema).collect()), key=str)
     assert got == sorted([("a", 1), ("b", 5), (None, 1), ("c", 7)], key=str)
+
+
+def _leg(time, arrives, origin, dest, line, landed=T0, **more):
+    day = {"year": "2004", "month": "1", "day_of_month": "5", "tail_num": "N1", "cancelled": "0", "diverted": "0"}
+    return {**day, "crs_dep_time": time, "crs_arr_time": arrives, "origin": origin, "dest": dest, "src_line": line, "landed_at": landed, **more}
+
+
+def test_turnarounds_match_over_restarts(spark, tmp_path):
+    days = lambda n: T0 + dt.timedelta(days=n)
+    first = [
+        _leg("800", "900", "A", "B", 2, arr_delay="30"),
+        _leg("800", "900", "A", "B", 2, arr_delay="30"),  # the same line once more
+        _leg("800", "900", "A", "B", 3, tail_num="N9"),  # not registered
+    ]
+    second = [
+        _leg("800", "900", "A", "B", 2, arr_delay="30"),  # and again, in a later file
+        _leg("1000", "1100", "B", "C", 4, days(7), dep_delay="10"),
+        _leg("1001", "1100", "B", "C", 5, days(7.1)),  # landed too late
+        _leg("1301", "1400", "B", "C", 6, days(7)),  # more than four hours on the ground
+    ]
+    planes = spark.createDataFrame([("N1",), ("N1",)], "tailnum string")
+    for name, rows in [("a", first), ("b", second)]:
+        raw_lines(spark, rows, "f").write.parquet(f"{tmp_path}/landing/{name}")
+        for query in turnarounds.start_turnarounds(spark, f"{tmp_path}/landing", planes, f"{tmp_path}/work"):
+            query.awaitTermination()
+    found = turnarounds.current_turnarounds(spark, f"{tmp_path}/work").collect()
+    assert sorted((r.departure_line, r.airport, r.arrival_line, r.planned_minutes, r.actual_minutes) for r in found) == [
+        (2, "A", None, None, None),
+        (4, "B", 2, 60, 40),
+        (5, "B", None, None, None),
+        (6, "B", None, None, None),
+    ]
+
+
+def test_dashboard_publishes_only_changed_documents(spark, tmp_path):
+    airports = spark.createDataFrame([("A", 1.5, 2.5), ("B", 3.5, 4.5)], "iata string, lat double, long double")
+    first = [_leg("1", "2", "A", "B", 2), _leg("1", "2", "B", "A", 3, cancelled="1")]
+    second = [_leg("1", "2", "A", "B", 2), _leg("1", "2", "A", "B", 4, T0 + dt.timedelta(hours=1)), _leg("1", "2", "A", "?", 5, month="x")]
+    for name, rows in [("a", first), ("b", second)]:
+        raw_lines(spark, rows, "f").write.parquet(f"{tmp_path}/landing/{name}")
+        dashboard.start_dashboard(spark, f"{tmp_path}/landing", airports, f"{tmp_path}/work").awaitTermination()
+    found = dashboard.current_documents(spark, f"{tmp_path}/work").collect()
+    assert sorted((r.index_name, r.destination or "", r["count"]) for r in found) == [
+        ("disruption_month", "", 1), ("route_month", "A", 1), ("route_month", "B", 2), ("winter", "A", 1), ("winter", "B", 2),
+    ]
+    entries = [r.value for r in spark.read.text(f"{tmp_path}/work/published").where("value LIKE '%_index%'").select("value").collect()]
+    changed = [e for e in set(entries) if entries.count(e) == 2]
+    assert len(entries) == 7 and len(changed) == 2 and all('\\"B\\"' in e for e in changed)
+    routes = spark.read.text(f"{tmp_path}/work/published").where("value LIKE '%1.5, 2.5%3.5, 4.5%'")
+    assert routes.count() == 2
