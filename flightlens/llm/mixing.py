@@ -102,7 +102,11 @@ def mix(docs: DataFrame, quality: DataFrame | None = None) -> DataFrame:
 
 
 def mixed(docs: DataFrame, quality: DataFrame | None = None) -> DataFrame:
-    """The documents of the mix, each row as often as it is taken, with all columns of ``docs``."""
+    """The documents of the mix, each row as often as it is taken, with all columns of ``docs``.
+
+    Rows that share a doc_id are taken equally often: as the one of them that ``mix`` takes most.
+    An empty table stays empty.
+    """
     times = mix(docs, quality).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
     times = times.withColumnRenamed("doc_id", "_doc_id")
     return (

@@ -4,6 +4,9 @@ Each document's token ids are hashed into a vector and projected to three
 dimensions; its place on a Hilbert curve through that space orders the
 documents, so near texts become neighbours.  The table is range-sorted by that
 key, and each range is cut into sequences of ``length`` tokens along the curve.
+Ranges are chosen by rows, so a long document has a row for each CHUNK of its
+tokens: however long the documents of a range are, it holds at most CHUNK
+tokens a row.
 Documents run on from one sequence to the next, so nothing is lost or padded
 but for the end of a range: there the rest is cut into powers of two, which
 need no padding either.
@@ -26,6 +29,8 @@ from flightlens.llm.words import slices
 SEQUENCE_LENGTH = 2048
 # Tokens that one range of the curve (one task) holds, about.
 RANGE_TOKENS = 8_000_000
+# Most tokens of one row before packing.
+CHUNK = 512
 DIMENSIONS, LEVELS = 3, 16
 
 
@@ -57,7 +62,7 @@ def hilbert_index(points: np.ndarray, levels: int) -> np.ndarray:
 
 
 def curve_keys(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The Hilbert key of each document, from all its token ids."""
+    """The Hilbert key of each document: the place of its average token, whatever its length."""
     direction = np.random.default_rng(7).standard_normal((1 << 16, DIMENSIONS)).astype(np.float32)
     sums = np.zeros((len(counts), DIMENSIONS))
     full = counts > 0
@@ -65,13 +70,17 @@ def curve_keys(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for d in range(DIMENSIONS):
         if len(heads):
             sums[full, d] = np.add.reduceat(direction[ids & 0xFFFF, d], heads, dtype=np.float64)
-    spread = sums / np.sqrt(np.maximum(counts, 1))[:, None]
-    cells = (0.5 + 0.5 * np.tanh(spread / 4)) * ((1 << LEVELS) - 1)
+    average = sums / np.maximum(counts, 1)[:, None]
+    cells = (0.5 + 0.5 * np.tanh(average)) * ((1 << LEVELS) - 1)
     return hilbert_index(cells, LEVELS)
 
 
 def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """(doc_id, curve_key, n_tokens, ids): ids as little-endian 32-bit numbers, ``end_id`` last."""
+    """(doc_id, curve_key, doc_tokens, start, ids), one row per CHUNK of a document's tokens.
+
+    ``ids`` are little-endian 32-bit numbers, the document's last one is
+    ``end_id``; ``start`` is the number of its tokens before them.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,16 +88,20 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 ids, counts = encoder(tokenizer).encode(part["text"])
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
                 counts = counts + 1
-                offsets = np.concatenate([[0], np.cumsum(counts)]) * 4
+                chunks = -(-counts // CHUNK)
+                row = np.repeat(np.arange(len(counts)), chunks)
+                start = (np.arange(len(row)) - np.repeat(np.cumsum(chunks) - chunks, chunks)) * CHUNK
+                offsets = np.append((np.cumsum(counts) - counts)[row] + start, len(ids)) * 4
                 blobs = pa.Array.from_buffers(
-                    pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)]
+                    pa.binary(), len(row), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)]
                 )
-                keys = pa.array(curve_keys(ids, counts))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], keys, pa.array(counts), blobs], names)
+                numbers = [pa.array(x, pa.int64()) for x in (curve_keys(ids, counts)[row], counts[row], start)]
+                yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(row)), *numbers, blobs], names)
         free_memory()
 
-    names = ["doc_id", "curve_key", "n_tokens", "ids"]
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, curve_key long, n_tokens long, ids binary")
+    names = ["doc_id", "curve_key", "doc_tokens", "start", "ids"]
+    schema = "doc_id long, curve_key long, doc_tokens long, start long, ids binary"
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 class _Cutter:
@@ -97,19 +110,25 @@ class _Cutter:
     def __init__(self, length: int, first_sequence: int):
         self.length, self.sequence, self.rest, self.held = length, first_sequence, [], 0
 
-    def add(self, doc_id: int | None, ids: np.ndarray) -> Iterator[tuple]:
-        start = 0
-        while start < len(ids):
-            take = min(self.length - self.held, len(ids) - start)
-            self.rest.append((doc_id, start, ids[start : start + take], len(ids), self.held))
-            self.held += take
-            start += take
+    def add(self, doc_id: int | None, start: int, ids: np.ndarray, total: int) -> Iterator[tuple]:
+        """Append tokens of a document of ``total`` tokens, from its token ``start`` on."""
+        while len(ids):
+            take = min(self.length - self.held, len(ids))
+            self.rest.append((doc_id, start, ids[:take], total, self.held))
+            self.held, start, ids = self.held + take, start + take, ids[take:]
             if self.held == self.length:
                 yield from self._close()
 
     def _close(self) -> Iterator[tuple]:
+        joined: list[list] = []
         for doc_id, start, ids, total, offset in self.rest:
-            yield doc_id, start, len(ids), total, self.sequence, offset, ids.tobytes()
+            last = joined[-1] if joined else None
+            if last and (last[0], last[1] + last[2], last[3]) == (doc_id, start, total):
+                last[2] += len(ids)
+                last[-1] += ids.tobytes()
+            else:
+                joined.append([doc_id, start, len(ids), total, self.sequence, offset, ids.tobytes()])
+        yield from map(tuple, joined)
         self.sequence, self.rest, self.held = self.sequence + 1, [], 0
 
     def finish(self) -> Iterator[tuple]:
@@ -141,7 +160,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQUENCE_LE
     they come; equal keys are ordered by doc_id.  An empty table gives none.
     """
     ready = saved(tokenised(docs, tokenizer, end_id), "packing")
-    total = ready.agg(F.sum("n_tokens")).first()[0] or 0
+    total = (ready.agg(F.sum(F.octet_length("ids"))).first()[0] or 0) // 4
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = _Cutter(length, TaskContext.get().partitionId() << 32)
@@ -152,8 +171,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQUENCE_LE
 
         rows: list[tuple] = []
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
-                rows += cutter.add(doc_id, np.frombuffer(ids.as_buffer(), "<u4"))
+            known = (batch[name].to_pylist() for name in ("doc_id", "start", "doc_tokens"))
+            for doc_id, start, doc_tokens, ids in zip(*known, batch["ids"]):
+                rows += cutter.add(doc_id, start, np.frombuffer(ids.as_buffer(), "<u4"), doc_tokens)
                 if len(rows) >= 2000:
                     yield table(rows)
                     rows = []
@@ -162,9 +182,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQUENCE_LE
             yield table(rows)
 
     return (
-        ready.select("doc_id", "curve_key", "ids")
-        .repartitionByRange(1 + total // RANGE_TOKENS, "curve_key", "doc_id")
-        .sortWithinPartitions("curve_key", "doc_id")
+        ready.repartitionByRange(1 + total // RANGE_TOKENS, "curve_key", "doc_id", "start")
+        .sortWithinPartitions("curve_key", "doc_id", "start")
         .mapInArrow(cut, PIECE)
     )
 

@@ -119,9 +119,12 @@ def with_quality(docs: DataFrame, known: DataFrame, column: str = "score") -> Da
     """``docs`` with the chance (0 to 1) that each document is good; works on whole texts.
 
     A null text counts as empty; an empty text gets the score of the mark that
-    all texts share.  Labels, language, source and doc_id are never inputs.
+    all texts share.  Labels, language, source and doc_id are never inputs, so
+    repeated rows score alike.  A column named ``column`` is replaced; an empty
+    table stays empty.
     """
     table = fit_quality(docs, known)
+    docs = docs.drop(column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +138,8 @@ def with_quality(docs: DataFrame, known: DataFrame, column: str = "score") -> Da
 
 def good_documents(docs: DataFrame, known: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier accepts, with all their columns."""
-    return with_quality(docs, known, "_quality").where(F.col("_quality") >= GOOD_FROM).select(*docs.columns)
+    unused = "_" + max(docs.columns, key=len)
+    return with_quality(docs, known, unused).where(F.col(unused) >= GOOD_FROM).select(*docs.columns)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

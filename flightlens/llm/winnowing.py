@@ -6,8 +6,13 @@ position is kept.  Two texts that share a passage of GUARANTEED bytes or more
 therefore share a chosen hash, and a chosen hash of fewer than GRAM shared
 bytes is no match.
 
+Windows that start in the first HEAD bytes of a text, and those at its end, are
+narrower, so that a text of a line or less keeps several hashes and an edit
+leaves some of them.  That only adds hashes: the smallest of a window is also
+the smallest of every narrower one around it.
+
 A fingerprint is text: for each chosen hash, in order, four bytes of the hash
-and two of the distance to the one before (never above WINDOW), in base 64.
+and one of the distance to the one before (never above WINDOW), in base 64.
 """
 
 from __future__ import annotations
@@ -22,11 +27,11 @@ from pyspark.sql import types as T
 
 from flightlens.llm.words import mix, slices, text_buffer
 
-# Short, so that texts of a line or less keep several hashes and an edit leaves some of them.
-GRAM, WINDOW = 8, 8
+GRAM, WINDOW = 8, 24
+HEAD, HEAD_WINDOW = 96, 8
 GUARANTEED = GRAM + WINDOW - 1
 
-_ENTRY = np.dtype([("hash", "<u4"), ("gap", "<u2")])
+_ENTRY = np.dtype([("hash", "<u4"), ("gap", "u1")])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.uint64(2**64 - 1)
 
@@ -48,11 +53,20 @@ def _ahead(values: np.ndarray, by: int, fill: int = 0) -> np.ndarray:
     return np.concatenate([values[by:], np.full(min(by, len(values)), fill, values.dtype)])
 
 
+def _least_ahead(least: np.ndarray, width: int, wanted: int) -> np.ndarray:
+    """The smallest of the ``wanted`` values from each place on, given that of the first ``width``."""
+    while width < wanted:
+        step = min(width, wanted - width)
+        least = np.minimum(least, _ahead(least, step, _NONE))
+        width += step
+    return least
+
+
 def chosen_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hashes, positions in their text, entries before each text) that winnowing chooses.
 
     A text shorter than GRAM bytes has one hash, of all its bytes; one with
-    fewer than WINDOW hashes has its smallest.  An empty text has none.
+    fewer than HEAD_WINDOW hashes has its smallest.  An empty text has none.
     """
     data, at = text_buffer(texts)
     sizes = np.diff(at)
@@ -70,14 +84,12 @@ def chosen_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # The hash above, the complement of the position below: the smallest is the rightmost of equals.
     keys = (hashes & ~np.uint64(0xFFFFFFFF)) | (np.uint64(0xFFFFFFFF) - np.arange(len(spread), dtype=np.uint64))
     keys[np.cumsum(valid[:-1]) == 0] = _NONE
-    least, width = keys, 1
-    while width < WINDOW:
-        step = min(width, WINDOW - width)
-        least = np.minimum(least, _ahead(least, step, _NONE))
-        width += step
-    windows = np.where(sizes > 0, np.maximum(grams - WINDOW + 1, 1), 0)
-    starts = np.repeat(heads - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
-    chosen = least[starts]
+    narrow = _least_ahead(keys, 1, HEAD_WINDOW)
+    wide = _least_ahead(narrow, HEAD_WINDOW, WINDOW)
+    windows = np.where(sizes > 0, np.maximum(grams - HEAD_WINDOW + 1, 1), 0)
+    place = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+    starts = np.repeat(heads, windows) + place
+    chosen = np.where(place < HEAD, narrow[starts], wide[starts])
     chosen = chosen[np.append(True, chosen[1:] != chosen[:-1])] if len(chosen) else chosen
     places = (np.uint64(0xFFFFFFFF) - (chosen & np.uint64(0xFFFFFFFF))).astype(np.int64)
     firsts = np.searchsorted(places, np.append(heads, len(spread)))
@@ -108,12 +120,14 @@ def with_fingerprints(docs: DataFrame, others: tuple[str, ...] = ()) -> DataFram
     """``docs`` with ``fingerprint`` of its column ``text``, and a comparison with ``others``.
 
     Each other text column X adds ``X_fingerprint`` and ``near_X``, the
-    likeness (0 to 1) of both fingerprints.  Equal texts have equal
-    fingerprints; a null text counts as empty, whose fingerprint is empty.
+    likeness (0 to 1) of both fingerprints.  Columns of these names are
+    replaced.  Equal texts have equal fingerprints, repeated rows too; a null
+    text counts as empty, whose fingerprint is empty; an empty table stays empty.
     """
     added = [("fingerprint", T.StringType())]
     for other in others:
         added += [(f"{other}_fingerprint", T.StringType()), (f"near_{other}", T.DoubleType())]
+    docs = docs.drop(*(name for name, _ in added))
     names = [*docs.columns, *(name for name, _ in added)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

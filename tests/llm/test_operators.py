@@ -238,6 +238,19 @@ def test_packing_keeps_every_token_once(docs, rows):
         assert (own.offset == own.length.cumsum() - own.length).all() and size <= 64 and size & (size - 1) == 0
 
 
+def test_packing_gives_ranges_equal_work(spark, monkeypatch):
+    """A few long texts among many short ones (made up for the test) do not end in one range."""
+    monkeypatch.setattr(packing, "RANGE_TOKENS", 8000)
+    texts = [f"text {i} " + "of usual length " * 60 for i in range(400)] + [f"long {i} " + "word after word " * 3000 for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, length=256).toPandas()
+    ranges = found.length.groupby(found.sequence_id // 2**32).sum()
+    assert len(ranges) > 10 and ranges.max() < 3 * ranges.mean()
+    pieces = found.sort_values(["doc_id", "start"]).groupby("doc_id")
+    assert ((pieces.length.cumsum() - found.length).reindex(found.index) == found.start).all()
+    assert (pieces.length.sum() == pieces.doc_tokens.first()).all() and len(pieces) == len(texts)
+
+
 def test_token_files_round_trip(spark, docs, rows, out_dir):
     path = tokenizer_file("byte_bpe_50k.json")
     token_files.write_token_files(docs, f"{out_dir}/files", path, end_id=0)
@@ -266,8 +279,8 @@ def test_winnowing_matches_the_rule(rows):
         data, wanted = text.encode(), []
         grams = [data[i : i + winnowing.GRAM].ljust(winnowing.GRAM, b"\0") for i in range(max(1, len(data) - winnowing.GRAM + 1))]
         grams = [int(winnowing._gram_hashes(np.frombuffer(g, np.uint8))[0]) >> 32 for g in grams] if data else []
-        for start in range(max(1, len(grams) - winnowing.WINDOW + 1) if grams else 0):
-            window = grams[start : start + winnowing.WINDOW]
+        for start in range(max(1, len(grams) - winnowing.HEAD_WINDOW + 1) if grams else 0):
+            window = grams[start : start + (winnowing.HEAD_WINDOW if start < winnowing.HEAD else winnowing.WINDOW)]
             place = start + max(k for k, h in enumerate(window) if h == min(window))
             if not wanted or wanted[-1][1] != place:
                 wanted.append((min(window), place))
@@ -275,9 +288,26 @@ def test_winnowing_matches_the_rule(rows):
 
 
 def test_shared_passages_share_a_hash():
-    passage = "".join(chr(97 + (i * i) % 23) for i in range(winnowing.GUARANTEED))
-    _, chosen = winnowing.fingerprints(pa.array(["left " * 40 + passage, passage + " right" * 40]))
-    assert winnowing.likeness(*chosen) > 0
+    for turn in range(50):
+        passage = "".join(chr(97 + (i * i + turn * i) % 23) for i in range(winnowing.GUARANTEED))
+        texts = ["left " * 40 + passage, passage + " right" * 40, "one " * 50 + passage + " two" * 50]
+        _, chosen = winnowing.fingerprints(pa.array(texts))
+        assert all(winnowing.likeness(a, b) > 0 for a, b in itertools.combinations(chosen, 2))
+
+
+def test_fingerprints_are_shorter_than_texts(rows):
+    texts = [t for _, t, _ in rows if 500 < len(t or "") < 5000]
+    found, _ = winnowing.fingerprints(pa.array(texts))
+    assert sum(map(len, found)) < 0.8 * sum(len(t.encode()) for t in texts)
+
+
+def test_added_columns_replace_those_of_the_same_name(spark):
+    docs = spark.createDataFrame([(1, "some text", "old"), (2, None, "old")], "doc_id long, text string, fingerprint string")
+    found = winnowing.with_fingerprints(docs)
+    assert found.columns == ["doc_id", "text", "fingerprint"] and found.where("fingerprint = 'old'").count() == 0
+    known = spark.createDataFrame([], "doc_id long, quality int")
+    scored = quality.with_quality(docs.withColumnRenamed("fingerprint", "Score"), known)
+    assert scored.columns == ["doc_id", "text", "score"] and [r.score for r in scored.collect()] == [0.5, 0.5]
 
 
 def test_short_texts_stay_like_their_edits():
