@@ -28,6 +28,8 @@ from flightlens.operators.traffic import clock_hour
 
 TRAIN_LAST_YEAR = 2007
 TEST_YEAR = 2008
+# Training lines that one task keeps and reads in each iteration, about.
+TASK_LINES = 500_000
 
 # Facts known before departure that the cancellation model may use.
 CANCELLATION_CATEGORIES = ["unique_carrier", "origin", "dest"]
@@ -73,6 +75,16 @@ def cancellation_features(flights: DataFrame) -> DataFrame:
     )
 
 
+def in_even_parts(train: DataFrame, lines: int | None = None) -> DataFrame:
+    """``train`` dealt out in parts of about ``lines`` (``TASK_LINES``) rows; as it is if one part holds all.
+
+    Without this, a part is as large as a split of the files, which may hold
+    many millions of lines once they are compressed.
+    """
+    parts = train.count() // (lines or TASK_LINES) + 1
+    return train.repartition(parts, *train.columns) if parts > 1 else train
+
+
 def fit_with_cached_features(feature_stages: list, estimator: Estimator, train: DataFrame) -> PipelineModel:
     """Fit the feature stages, keep the assembled training vectors, then fit ``estimator``.
 
@@ -81,7 +93,7 @@ def fit_with_cached_features(feature_stages: list, estimator: Estimator, train:
     of re-reading and re-typing the flight lines each time.
     """
     features = Pipeline(stages=feature_stages).fit(train)
-    vectors = features.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = features.transform(in_even_parts(train)).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = estimator.fit(vectors)
     finally:

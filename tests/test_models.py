@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from flightlens.operators.models import in_even_parts
 from flightlens.plans import models
 
 
@@ -40,3 +43,11 @@ def test_models_handle_odd_codes(spark, data_dir):
     assert models.cancellation_risk_model(spark, tables).first()["auc"] >= 0.6
     row = models.arrival_delay_model(spark, tables).first()
     assert row["mae"] <= row["baseline_mae"] / 2
+
+
+def test_training_lines_are_dealt_in_even_parts(spark):
+    train = spark.range(0, 1000, 1, 1)
+    dealt = in_even_parts(train, 100)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) == 11 and max(sizes) < 200
+    assert in_even_parts(train, 1001).rdd.getNumPartitions() == 1
