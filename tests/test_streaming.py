@@ -126,6 +126,26 @@ def test_turnarounds_match_over_restarts(spark, tmp_path):
     ]
 
 
+def test_turnarounds_keep_open_lines_in_files_not_in_stream_state(spark, tmp_path):
+    planes = spark.createDataFrame([("N1",)], "tailnum string")
+    raw_lines(spark, [_leg("800", "900", "A", "B", 2)], "f").write.parquet(f"{tmp_path}/landing/a")
+    for query in turnarounds.start_turnarounds(spark, f"{tmp_path}/landing", planes, f"{tmp_path}/work"):
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+
+
+def test_turnaround_batch_run_again_counts_once(spark, tmp_path):
+    log = turnarounds.BatchLog(spark, f"{tmp_path}/work/batches")
+    planes = spark.createDataFrame([("N1",)], "tailnum string")
+    lines = lambda *rows: turnarounds.registered_lines(raw_lines(spark, list(rows), "f"), planes)
+    arrival, departure = lines(_leg("800", "900", "A", "B", 2)), lines(_leg("1000", "1100", "B", "C", 4))
+    for batch, batch_id in [(arrival, 0), (departure, 1), (departure, 1)]:
+        turnarounds.add_batch(batch, batch_id, log)
+    found = turnarounds.current_turnarounds(spark, f"{tmp_path}/work").collect()
+    assert sorted((r.departure_line, r.arrival_line) for r in found if r.arrival_line) == [(4, 2)]
+    assert sorted(r.departure_line for r in found) == [2, 4]
+
+
 def test_dashboard_publishes_only_changed_documents(spark, tmp_path):
     airports = spark.createDataFrame([("A", 1.5, 2.5), ("B", 3.5, 4.5)], "iata string, lat double, long double")
     first = [_leg("1", "2", "A", "B", 2), _leg("1", "2", "B", "A", 3, cancelled="1")]
