@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from flightlens.llm.blocks import ask_corpus, pack_keys, pack_numbers, unpack_keys, unpack_numbers
 from flightlens.llm.tables import documents, saved, text_bytes
-from flightlens.llm.words import find_words, mix, slices
+from flightlens.llm.words import distinct, find_words, mix, slices
 
 BASE = 1.5
 PROBES = 4
@@ -119,8 +119,8 @@ class LogFrequencyFilter:
         """Those of the n-grams whose count only the corpus can tell."""
         if not self.floors.any():
             return ngrams[:0]
-        ngrams = np.unique(ngrams[self.floors[self.parts_of(ngrams)] > 0])
-        return ngrams[self.counts(ngrams) < 0]
+        ngrams = distinct(ngrams[self.floors[self.parts_of(ngrams)] > 0])
+        return ngrams[self.stored_levels(ngrams, 2)[1]]
 
     def counts(self, ngrams: np.ndarray) -> np.ndarray:
         """The stored count of each n-gram, rounded down to a power of BASE; 0 if it never occurred.
@@ -128,18 +128,23 @@ class LogFrequencyFilter:
         It is -1 if only the corpus can tell: the n-gram's part leaves out
         levels, and at most the lowest one kept is there, as by a false hit.
         """
+        level, left_out = self.stored_levels(ngrams)
+        return np.where(left_out, -1, self.rounded(level))
+
+    def stored_levels(self, ngrams: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(level of each n-gram, whether only the corpus can tell it); at most ``most`` of the levels kept are probed."""
         part = self.parts_of(ngrams)
         floor = self.floors[part].astype(np.int64)
         level = floor.copy()
-        left = np.arange(len(ngrams))
-        while len(left):
-            there = np.ones(len(left), dtype=bool)
+        left, probed = np.arange(len(ngrams)), 0
+        while len(left) and probed != most:
+            there = np.arange(len(left))
             for places in self.places(ngrams[left], level[left] + 1, self.part_bits):
-                at = part[left] * self.part_bits + places
-                there &= (self.bits[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)
-            left = left[there]
+                at = part[left[there]] * self.part_bits + places[there]
+                there = there[(self.bits[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)]
+            left, probed = left[there], probed + 1
             level[left] += 1
-        return np.where((floor > 0) & (level <= floor + 1), -1, self.rounded(level))
+        return level, (floor > 0) & (level <= floor + 1)
 
 
 def fit_filter(docs: DataFrame) -> tuple[LogFrequencyFilter, DataFrame]:
@@ -255,8 +260,8 @@ def scored(docs: DataFrame) -> DataFrame:
         unknown = shared.value.left_out(pairs)
         words, counts = np.unique(np.append(tokens[learned], END), return_counts=True)
         counts[words == END] -= 1
-        others = np.unique(tokens[~learned])
-        keys = np.unique(np.concatenate([words, others, follower_keys(words), follower_keys(others), unknown]))
+        others = distinct(tokens[~learned])
+        keys = distinct(np.concatenate([words, others, follower_keys(words), follower_keys(others), unknown]))
         numbers = np.zeros(len(keys), np.int64)
         numbers[np.searchsorted(keys, words)] = counts
         if len(unknown):
@@ -271,7 +276,7 @@ def scored(docs: DataFrame) -> DataFrame:
         pairs, pair = np.unique(pair_hashes(tokens), return_inverse=True)
         stored = shared.value.counts(pairs)
         unknown = stored < 0
-        keys = np.unique(np.concatenate([words, follower_keys(words), pairs[unknown]]))
+        keys = distinct(np.concatenate([words, follower_keys(words), pairs[unknown]]))
         exact = counts[np.searchsorted(keys, pairs[unknown])]
         stored[unknown] = np.where(exact > 0, LogFrequencyFilter.rounded(LogFrequencyFilter.levels(np.maximum(exact, 1))), 0)
         known, different = (counts[np.searchsorted(keys, x)] for x in (words, follower_keys(words)))

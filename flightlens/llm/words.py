@@ -39,6 +39,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different hashes in ascending order; for many of them, sorting is several times faster than ``np.unique``."""
+    hashes = np.sort(hashes)
+    return hashes[np.diff(hashes, prepend=~hashes[:1]) != 0]
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a string or binary array; a null counts as the empty text."""
     if isinstance(texts, pa.ChunkedArray):

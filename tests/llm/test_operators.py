@@ -217,6 +217,18 @@ def test_filter_counts_are_never_too_small():
     assert np.mean(stored <= counts) > 0.95
 
 
+def test_left_out_pairs_are_found_from_the_two_lowest_levels(monkeypatch):
+    ngrams = np.arange(1, 2001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    model = language_model.LogFrequencyFilter(1 << 16, 1)
+    model.bits[:], model.floors[0] = model.part(ngrams, np.arange(1, 2001) % 50 + 1, 1 << 16)
+    asked = np.append(ngrams, ngrams[:100])
+    wanted = sorted({int(x) for x in ngrams[model.counts(ngrams) < 0]})
+    probed, places = set(), model.places
+    monkeypatch.setattr(model, "places", lambda ngrams, level, bits: probed.update(np.unique(level).tolist()) or places(ngrams, level, bits))
+    assert 0 < len(wanted) < 2000 and model.left_out(asked).tolist() == wanted
+    assert probed == {model.floors[0] + 1, model.floors[0] + 2}
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     index = packing.hilbert_index(cells, 3)
