@@ -11,6 +11,8 @@ from flightlens.schema import NUMERIC_FIELDS
 MISSING_MARKER = "NA"
 # Tasks that one month's lines can be spread over.
 MONTH_PARTS = 256
+# Lines of a batch that one task sorts to find copies, about.
+TASK_LINES = 200_000
 
 
 def dedup_lines(typed: DataFrame) -> DataFrame:
@@ -22,6 +24,16 @@ def dedup_lines(typed: DataFrame) -> DataFrame:
     return typed.dropDuplicates(["src_file", "src_line"])
 
 
+def dedup_batch(typed: DataFrame) -> DataFrame:
+    """``dedup_lines`` for a batch of any size, such as a backlog of landed files.
+
+    Lines are sorted to find copies.  They are first dealt out in parts of
+    about ``TASK_LINES``, so a task needs no more memory for a larger batch.
+    """
+    keys = ["src_file", "src_line"]
+    return dedup_lines(typed.repartition(typed.count() // TASK_LINES + 1, *keys))
+
+
 def dedup_lines_by_month(typed: DataFrame, parts: int = MONTH_PARTS) -> DataFrame:
     """``dedup_lines`` for a table partitioned by year and month, with a single shuffle of the lines.
 

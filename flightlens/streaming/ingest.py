@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightlens.operators.quality import dedup_lines
+from flightlens.operators.quality import dedup_batch
 from flightlens.schema import FLIGHT_FIELDS, LINEAGE_FIELDS, TYPED_FLIGHT_SCHEMA
 from flightlens.sources.flights import type_flights
 from flightlens.streaming.source import landed_lines
@@ -38,7 +38,7 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 def append_new_lines(batch: DataFrame, table_path: str) -> None:
     """Append the lines of ``batch`` (raw) that the typed table does not hold yet."""
     spark = batch.sparkSession
-    fresh = dedup_lines(type_flights(batch)).persist()
+    fresh = dedup_batch(type_flights(batch)).persist()
     try:
         files = [r["src_file"] for r in fresh.select("src_file").distinct().collect()]
         if not files:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.functions.clock import minute_of_day
 from flightlens.operators.joins import bounded_broadcast
-from flightlens.operators.quality import dedup_lines
+from flightlens.operators.quality import dedup_batch
 from flightlens.sources.flights import type_flights
 from flightlens.streaming.results import BatchLog
 from flightlens.streaming.source import landed_lines
@@ -101,7 +101,7 @@ def add_batch(batch: DataFrame, batch_id: int, log: BatchLog) -> None:
     spark, folder, before = log.spark, log.new_folder(batch_id), log.latest(before=batch_id)
     earlier = spark.read.schema(LINES_SCHEMA).parquet(f"{before}/open") if before else spark.createDataFrame([], LINES_SCHEMA)
     fresh = _landed_near(batch.select(*earlier.columns), earlier, DELAY_DAYS)
-    fresh = dedup_lines(fresh).join(earlier.select(*LINE), LINE, "left_anti")
+    fresh = dedup_batch(fresh).join(earlier.select(*LINE), LINE, "left_anti")
     fresh.write.parquet(f"{folder}/lines")
     new = spark.read.schema(LINES_SCHEMA).parquet(f"{folder}/lines")
     both = new.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))

@@ -3,8 +3,10 @@
 import contextlib
 import io
 
-from flightlens.operators import traffic
-from flightlens.operators.quality import dedup_lines, dedup_lines_by_month
+from pyspark.sql import functions as F
+
+from flightlens.operators import quality, traffic
+from flightlens.operators.quality import dedup_batch, dedup_lines, dedup_lines_by_month
 from flightlens.sources.flights import type_flights
 
 from tests.helpers import raw_lines
@@ -47,3 +49,13 @@ def test_lines_are_shuffled_once_for_a_table_by_month(spark):
     assert unique.count() == 901
     assert unique.where("src_line = 5000").count() == 1
     assert _plan(dedup_lines_by_month(type_flights(raw_lines(spark, [{"year": "2005"}])))).count("Exchange") == 1
+
+
+def test_large_batch_is_deduplicated_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_LINES", 100)
+    lines = raw_lines(spark, [{"year": "2005", "src_file": "a", "src_line": i % 900} for i in range(1000)])
+    unique = dedup_batch(type_flights(lines))
+    parts = [r["count"] for r in unique.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 900 and max(parts) < 200
+    # Nothing is sorted before the lines are dealt out.
+    assert "Sort" not in _plan(unique).rpartition("Exchange")[2]
