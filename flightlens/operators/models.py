@@ -79,10 +79,11 @@ def in_even_parts(train: DataFrame, lines: int | None = None) -> DataFrame:
     """``train`` dealt out in parts of about ``lines`` (``TASK_LINES``) rows; as it is if one part holds all.
 
     Without this, a part is as large as a split of the files, which may hold
-    many millions of lines once they are compressed.
+    many millions of lines once they are compressed.  Rows are dealt by their
+    place, not their values, so a line repeated many times fills no part.
     """
     parts = train.count() // (lines or TASK_LINES) + 1
-    return train.repartition(parts, *train.columns) if parts > 1 else train
+    return train.repartition(parts, F.monotonically_increasing_id()) if parts > 1 else train
 
 
 def fit_with_cached_features(feature_stages: list, estimator: Estimator, train: DataFrame) -> PipelineModel:

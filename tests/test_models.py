@@ -51,3 +51,11 @@ def test_training_lines_are_dealt_in_even_parts(spark):
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 and len(sizes) == 11 and max(sizes) < 200
     assert in_even_parts(train, 1001).rdd.getNumPartitions() == 1
+
+
+def test_repeated_lines_are_dealt_in_even_parts(spark):
+    train = spark.range(0, 1000, 1, 4).select(F.lit("=AA").alias("unique_carrier"), F.lit(5.0).alias("label"))
+    dealt = in_even_parts(train, 100)
+    assert dealt.columns == train.columns
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) == 11 and max(sizes) < 200
